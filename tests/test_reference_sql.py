@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from vitalscope.plans import diagnostics as D
 from vitalscope.plans import extraction as X
 from vitalscope.plans import extraction_sql as XS
+from vitalscope.plans import features as Fe
+from vitalscope.plans import features_sql as FS
 from vitalscope.plans import quality as Q
 from vitalscope.plans import scoring as S
 from vitalscope.plans import scoring_sql as SS
@@ -50,6 +53,22 @@ CASES = {
     "cv_detail_long": (S.run_cv_detail_long, SS.CV_DETAIL_LONG_SQL),
     "cv_summary": (S.run_cv_summary, SS.CV_SUMMARY_SQL),
     "blend_weight_search": (S.run_blend_weight_search, SS.BLEND_WEIGHT_SEARCH_SQL),
+    "wide_derived": (Fe.run_wide_derived, FS.WIDE_DERIVED_SQL),
+    "ts_skew": (Fe.run_ts_skew, FS.TS_SKEW_SQL),
+    "ts_kurt": (Fe.run_ts_kurt, FS.TS_KURT_SQL),
+    "ts_rmssd": (Fe.run_ts_rmssd, FS.TS_RMSSD_SQL),
+    "ts_mad": (Fe.run_ts_mad, FS.TS_MAD_SQL),
+    "ts_trend_tau": (Fe.run_ts_trend_tau, FS.TS_TREND_TAU_SQL),
+    "successive_diff": (Fe.run_successive_diff, FS.SUCCESSIVE_DIFF_SQL),
+    "binned_stats": (Fe.run_binned_stats, FS.BINNED_STATS_SQL),
+    "feature_table_profile": (Fe.run_feature_table_profile, FS.FEATURE_TABLE_PROFILE_SQL),
+    "row_missing_rate": (Fe.run_row_missing_rate, FS.ROW_MISSING_RATE_SQL),
+    "missing_summary": (Q.run_missing_summary, FS.MISSING_SUMMARY_SQL),
+    "missing_summary_overall": (Q.run_missing_summary_overall, FS.MISSING_SUMMARY_OVERALL_SQL),
+    "topk_missing": (Q.run_topk_missing, FS.TOPK_MISSING_SQL),
+    "missing_exceeding": (Q.run_missing_exceeding, FS.MISSING_EXCEEDING_SQL),
+    "removal_priority": (Q.run_removal_priority, FS.REMOVAL_PRIORITY_SQL),
+    "simple_impute_scale": (D.run_simple_impute_scale, FS.SIMPLE_IMPUTE_SCALE_SQL),
 }
 
 
@@ -67,3 +86,4 @@ def con(folder):
 def test_matches_reference_sql(name, spark, folder, con):
     run, sql = CASES[name]
     assert_same(run(spark, folder), con, sql)
+

@@ -169,7 +169,9 @@ def usable_features(after: DataFrame, features: Sequence[str], control_threshold
                     experimental_threshold: float = EXPERIMENTAL_THRESHOLD) -> DataFrame:
     rates = missing_rates(after, features).filter(F.col("scope") != "all")
     wide = rates.groupBy("feature").pivot("scope", ["control", "experimental"]).agg(F.first("missing_pct"))
-    ok = lambda c, t: F.col(c).isNull() | (F.col(c) <= F.lit(t))
+    def ok(c: str, t: float):
+        return F.col(c).isNull() | (F.col(c) <= F.lit(t))
+
     names = F.explode(F.array(*[F.lit(f) for f in features])).alias("feature")
     base = after.sparkSession.range(1).select(names)
     return (base.join(wide, "feature", "left")

@@ -52,7 +52,9 @@ def bedside_scores(tables: Tables, keys: DataFrame) -> DataFrame:
     agg = rows.groupBy(*KEY).agg(
         F.count_if(hr).alias("hr_n"), F.count_if(hr & (v > 100)).alias("hr_hi"),
         F.count_if(sp).alias("sp_n"), F.count_if(sp & (v < 94)).alias("sp_lo"))
-    share = lambda k, n: F.when(F.col(n) > 0, F.col(k) / F.col(n))
+    def share(k: str, n: str):
+        return F.when(F.col(n) > 0, F.col(k) / F.col(n))
+
     return agg.select(*KEY, share("hr_hi", "hr_n").alias("p"), share("sp_lo", "sp_n").alias("p2"))
 
 
@@ -136,7 +138,9 @@ def _curve_with_fbeta(scored: DataFrame, score: str) -> DataFrame:
 
 def _choices(curve: DataFrame, target_recall: float) -> DataFrame:
     """One row with the raw threshold of every rule."""
-    lowest_best = lambda m: F.max_by("thr", F.struct(F.col(m), -F.col("thr")))
+    def lowest_best(m: str):
+        return F.max_by("thr", F.struct(F.col(m), -F.col("thr")))
+
     eligible = F.col("rec") >= F.lit(target_recall)
     return curve.agg(
         lowest_best("f1").alias("f1"),
@@ -214,8 +218,12 @@ def delong(scored: DataFrame, s1: str = "p", s2: str = "p2") -> DataFrame:
         _structural_components(scored, s2), s2, "inner")
     pos = F.col("y") == 1
     neg = F.col("y") == 0
-    pv = lambda c: F.when(pos, F.col(c))
-    nv = lambda c: F.when(neg, F.col(c))
+    def pv(c: str):
+        return F.when(pos, F.col(c))
+
+    def nv(c: str):
+        return F.when(neg, F.col(c))
+
     agg = rows.agg(
         F.avg(pv(f"v10_{s1}")).alias("auc1"), F.avg(pv(f"v10_{s2}")).alias("auc2"),
         F.count_if(pos).alias("n_pos"), F.count_if(neg).alias("n_neg"),
