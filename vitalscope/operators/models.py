@@ -1,0 +1,284 @@
+"""Model fitting, out-of-fold scoring, importances, selection and attributions.
+
+Everything here drives ``pyspark.ml`` estimators over DataFrames: a fit or a
+transform is a distributed job, the driver only loops over folds, trials or
+selection steps and holds models and small result tables.  Preprocessing
+(median imputation) is fitted on training rows only and applied as a
+projection, fold by fold.
+"""
+
+from __future__ import annotations
+
+import random
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from . import rankstats as R
+
+KEYS = ["subject_id", "hadm_id"]
+SEED = 42
+
+
+@dataclass(frozen=True)
+class BoostedConfig:
+    """Boosted-tree settings; ``a`` is shallow and slow-learning, ``b`` deeper with leaf limits."""
+
+    max_iter: int = 60
+    max_depth: int = 4
+    step_size: float = 0.05
+    subsampling_rate: float = 0.8
+    feature_subset: str = "0.8"
+    min_instances_per_node: int = 1
+    min_info_gain: float = 0.0
+    pos_weight_multiplier: float = 1.0
+    max_bins: int = 32
+    extra: dict = field(default_factory=dict)
+
+
+CONFIG_A = BoostedConfig()
+CONFIG_B = BoostedConfig(max_iter=80, max_depth=6, step_size=0.1, subsampling_rate=0.9, feature_subset="sqrt",
+                         min_instances_per_node=3, min_info_gain=0.001)
+
+
+def class_weight(df: DataFrame, label: str = "y") -> float:
+    """Weight of a positive row: negatives per positive (at least one positive assumed)."""
+    c = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
+    return float(c["n"]) / max(int(c["p"]), 1)
+
+
+def median_fill(train: DataFrame, other: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Fill nulls of both frames with exact medians of ``train`` (0 when a column is all null)."""
+    med = train.agg(*[F.median(f).alias(f) for f in features]).first()
+    fill = {f: float(med[f]) if med[f] is not None else 0.0 for f in features}
+    return train.fillna(fill), other.fillna(fill)
+
+
+def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
+
+
+def _gbt(cfg: BoostedConfig, weight_col: str | None, validation_col: str | None, seed: int) -> GBTClassifier:
+    g = GBTClassifier(featuresCol="features", labelCol="y", maxIter=cfg.max_iter, maxDepth=cfg.max_depth,
+                      stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
+                      featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
+                      minInfoGain=cfg.min_info_gain, maxBins=cfg.max_bins, seed=seed)
+    if weight_col:
+        g = g.setWeightCol(weight_col)
+    if validation_col:
+        g = g.setValidationIndicatorCol(validation_col)
+    return g
+
+
+def fit_boosted(train: DataFrame, features: Sequence[str], cfg: BoostedConfig = CONFIG_A,
+                validation_col: str | None = None, seed: int = SEED):
+    """Fit a class-weighted boosted-tree model on ``train`` (label ``y``), optional early stopping."""
+    w = class_weight(train) * cfg.pos_weight_multiplier
+    data = train.withColumn("_w", F.when(F.col("y") == 1, F.lit(w)).otherwise(F.lit(1.0)))
+    data = data.withColumn("y", F.col("y").cast("double"))
+    return _gbt(cfg, "_w", validation_col, seed).fit(_assemble(data, features))
+
+
+def score(model, df: DataFrame, features: Sequence[str], out: str = "p") -> DataFrame:
+    """Probability of the positive class as column ``out``."""
+    scored = model.transform(_assemble(df, features))
+    keep = [c for c in df.columns if c != out]
+    return scored.select(*keep, vector_to_array("probability")[1].alias(out))
+
+
+def grouped_validation(rows: DataFrame, fold_col: str = "fold", k: int = 5) -> DataFrame:
+    """Mark one fold of the training groups as the early-stopping validation slice."""
+    return rows.withColumn("_val", F.col(fold_col) == F.lit(k - 1))
+
+
+def oof_predict(rows: DataFrame, features: Sequence[str], configs: dict[str, BoostedConfig],
+                k: int = 5, seed: int = SEED) -> DataFrame:
+    """Out-of-fold scores ``p_<name>`` for every row; ``rows`` carry KEYS, y and fold.
+
+    Per held-out fold: median fill fitted on the other folds, one fit per
+    config with class weights, score the held-out rows.
+    """
+    parts = []
+    for f in range(k):
+        train = rows.filter(F.col("fold") != f)
+        test = rows.filter(F.col("fold") == f)
+        train, test = median_fill(train, test, features)
+        out = test.select(*KEYS, "y", "fold")
+        for name, cfg in configs.items():
+            if train.filter(F.col("y") == 1).limit(1).count() == 0:
+                preds = test.select(*KEYS, F.lit(0.0).alias(f"p_{name}"))
+            else:
+                preds = score(fit_boosted(train, features, cfg, seed=seed + f), test, features,
+                              f"p_{name}").select(*KEYS, f"p_{name}")
+            out = out.join(preds, KEYS, "inner")
+        parts.append(out)
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res
+
+
+def gain_importance(model, features: Sequence[str], spark: SparkSession) -> DataFrame:
+    """Split-gain importance per feature, sorted, with rank."""
+    imp = model.featureImportances.toArray()
+    pdf = pd.DataFrame({"feature": list(features), "importance": [float(v) for v in imp]})
+    df = spark.createDataFrame(pdf)
+    w = Window.orderBy(F.desc("importance"), "feature")
+    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def _permuted_rows(rows: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """Rows x (feature, repeat): the feature's values permuted by a seeded order of the rows.
+
+    Ranks in key order and in seeded-hash order come from the distributed
+    running count, so the permutation never gathers the rows in one task.
+    """
+    tag = rows.select(*KEYS).withColumn("_one", F.lit(1).cast("long"))
+    combos = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("repeat"))
+                                 for f in features for r in range(repeats)]))
+    expanded = tag.select(*KEYS, combos.alias("_c")).select(*KEYS, "_c.feature", "_c.repeat")
+    h = F.xxhash64(F.lit(seed), F.col("feature"), F.col("repeat"), *[F.col(k) for k in KEYS])
+    key_order = F.xxhash64(*[F.col(k) for k in KEYS])
+    a = expanded.withColumn("_s", -key_order)
+    b = expanded.withColumn("_s", -h)
+
+    def ranks(df: DataFrame) -> DataFrame:
+        counts = df.groupBy("feature", "repeat", "_s").agg(F.count(F.lit(1)).alias("pos")).withColumn(
+            "neg", F.lit(0).cast("long"))
+        cum = R.cumulative_counts(counts, "_s", ["feature", "repeat"]).select("feature", "repeat", "_s", "cum_pos")
+        return df.join(cum, ["feature", "repeat", "_s"], "inner").select(*KEYS, "feature", "repeat",
+                                                                        F.col("cum_pos").alias("_rank"))
+
+    src = ranks(b).withColumnRenamed("subject_id", "_src_s").withColumnRenamed("hadm_id", "_src_h")
+    dst = ranks(a)
+    pairs = dst.join(src, ["feature", "repeat", "_rank"], "inner")
+    long_vals = rows.select(*KEYS, F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
+                                                                 F.col(f).cast("double").alias("v"))
+                                                       for f in features])).alias("_fv")) \
+        .select(F.col("subject_id").alias("_src_s"), F.col("hadm_id").alias("_src_h"), "_fv.feature", "_fv.v")
+    moved = pairs.join(long_vals, ["_src_s", "_src_h", "feature"], "inner").select(*KEYS, "feature", "repeat", "v")
+    full = moved.join(rows, KEYS, "inner")
+    return full.select(*KEYS, "y", "feature", "repeat", *[
+        F.when(F.col("feature") == f, F.col("v")).otherwise(F.col(f)).alias(f) for f in features])
+
+
+def permutation_importance(model, rows: DataFrame, features: Sequence[str], repeats: int = 5,
+                           seed: int = SEED) -> DataFrame:
+    """Mean and std (population) over repeats of the AUROC drop when one feature is shuffled."""
+    base = R.auroc(R.ranked(score(model, rows, features), "p", "y")).select(F.col("auroc").alias("_base"))
+    perm = score(model, _permuted_rows(rows, features, repeats, seed), features)
+    per = R.auroc(R.ranked(perm, "p", "y", ["feature", "repeat"]), ["feature", "repeat"])
+    drops = per.crossJoin(F.broadcast(base)).select("feature", (F.col("_base") - F.col("auroc")).alias("drop"))
+    return drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"),
+                                        F.stddev_pop("drop").alias("importance_std"))
+
+
+def shuffle_column(rows: DataFrame, col: str, seed: int, keys: Sequence[str] = KEYS) -> DataFrame:
+    """``rows`` with ``col`` permuted: the row at key-order rank r takes the value at seeded-hash rank r."""
+    def ranked(order):
+        counts = rows.select(*keys, (-order).alias("_s"))
+        agg = counts.groupBy("_s").agg(F.count(F.lit(1)).alias("pos")).withColumn("neg", F.lit(0).cast("long"))
+        cum = R.cumulative_counts(agg, "_s").select("_s", "cum_pos", "pos")
+        w = Window.partitionBy("_s").orderBy(*keys)
+        return counts.join(cum, "_s", "inner").select(
+            *keys, (F.col("cum_pos") - F.col("pos") + F.row_number().over(w)).alias("_rank"))
+
+    dst = ranked(F.xxhash64(*[F.col(k) for k in keys]))
+    src = ranked(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
+    src_vals = src.join(rows.select(*keys, F.col(col).alias("_v")), list(keys), "inner").select("_rank", "_v")
+    moved = dst.join(src_vals, "_rank", "inner").select(*keys, "_v")
+    return rows.join(moved, list(keys), "inner").withColumn(col, F.col("_v")).drop("_v")
+
+
+def fit_stacker(oof: DataFrame, inputs: Sequence[str], c: float = 1.0):
+    """L2 logistic regression on out-of-fold scores (C as in the usual inverse-strength form)."""
+    n = oof.count()
+    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=1.0 / (c * max(n, 1)),
+                            elasticNetParam=0.0, standardization=False, maxIter=100)
+    data = _assemble(oof.withColumn("y", F.col("y").cast("double")), inputs)
+    return lr.fit(data)
+
+
+def tree_attributions(model, rows: DataFrame, features: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per-row, per-feature additive contributions of a boosted-tree model on the margin scale.
+
+    Each tree's path from root to leaf is split into the changes of node
+    prediction at every split, credited to the split feature; contributions
+    plus the base value (weighted root predictions) equal the model margin.
+    The model structure (bounded by trees x nodes, not by data) is shipped
+    to the tasks; rows are processed in Arrow batches.
+    """
+    trees = []
+    for tree, weight in zip(model.trees, model.treeWeights):
+        nodes = []
+
+        def walk(node) -> int:
+            idx = len(nodes)
+            nodes.append(None)
+            pred = float(node.prediction())
+            if node.getClass().getSimpleName() == "InternalNode":
+                split = node.split()
+                feat = int(split.featureIndex())
+                thr = float(split.threshold())
+                left = walk(node.leftChild())
+                right = walk(node.rightChild())
+                nodes[idx] = (feat, thr, left, right, pred)
+            else:
+                nodes[idx] = (-1, 0.0, -1, -1, pred)
+            return idx
+
+        walk(tree._java_obj.rootNode())
+        trees.append((float(weight), nodes))
+    base_value = float(sum(w * nodes[0][4] for w, nodes in trees))
+    arrays = [(w, np.array([n[0] for n in nodes]), np.array([n[1] for n in nodes]),
+               np.array([n[2] for n in nodes]), np.array([n[3] for n in nodes]), np.array([n[4] for n in nodes]))
+              for w, nodes in trees]
+    feats = list(features)
+    p = len(feats)
+
+    def contrib(batches):
+        for pdf in batches:
+            x = pdf[feats].to_numpy(dtype=float)
+            n = len(pdf)
+            out = np.zeros((n, p))
+            rows_idx = np.arange(n)
+            for w, feat, thr, left, right, pred in arrays:
+                cur = np.zeros(n, dtype=int)
+                while True:
+                    f = feat[cur]
+                    live = f >= 0
+                    if not live.any():
+                        break
+                    fl = np.where(live, f, 0)
+                    go_left = x[rows_idx, fl] <= thr[cur]
+                    nxt = np.where(live, np.where(go_left, left[cur], right[cur]), cur)
+                    np.add.at(out, (rows_idx[live], fl[live]), w * (pred[nxt[live]] - pred[cur[live]]))
+                    cur = nxt
+            res = pd.DataFrame({k: np.repeat(pdf[k].to_numpy(), p) for k in keys})
+            res["feature"] = np.tile(np.array(feats, dtype=object), n)
+            res["contribution"] = out.ravel()
+            res["base_value"] = base_value
+            yield res
+
+    schema = ", ".join(f"{k} long" for k in keys) + ", feature string, contribution double, base_value double"
+    return rows.select(*keys, *[F.col(f).cast("double") for f in feats]).mapInPandas(contrib, schema)
+
+
+def random_configs(n: int, seed: int = SEED) -> list[BoostedConfig]:
+    """Seeded random boosted-tree configurations from the search space."""
+    rng = random.Random(seed)
+    out = []
+    for _ in range(n):
+        out.append(BoostedConfig(
+            max_iter=rng.randint(20, 100), max_depth=rng.randint(3, 6),
+            step_size=float(np.exp(rng.uniform(np.log(0.01), np.log(0.2)))),
+            subsampling_rate=rng.uniform(0.6, 1.0), feature_subset=f"{rng.uniform(0.6, 1.0):.2f}",
+            min_instances_per_node=rng.randint(1, 5), pos_weight_multiplier=rng.uniform(0.5, 2.0)))
+    return out

@@ -28,3 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/vitalscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``checkpoint()`` at the shared folder unless the context already has one."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/vitalscope/rdd-checkpoints"
+    sc.setCheckpointDir(path)
+    return path
