@@ -86,9 +86,9 @@ def removal_priority(matrix: DataFrame, features: Sequence[str], threshold: floa
 
 
 def null_pattern(features: Sequence[str]) -> Column:
-    """Bitmask of null features (bit i set when feature i is null)."""
-    return sum((F.when(F.col(f).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-                for i, f in enumerate(features)), F.lit(0).cast("long"))
+    """Null bitmask as a '0'/'1' string, feature 0 last (so ``int(s, 2)`` has bit i for feature i)."""
+    bits = [F.when(F.col(f).isNull(), F.lit("1")).otherwise(F.lit("0")) for f in reversed(list(features))]
+    return F.concat(*bits) if bits else F.lit("")
 
 
 def _plan_removals(counts: dict[int, int], n_features: int, min_controls: int, batch: int,
@@ -146,20 +146,23 @@ def greedy_removal(matrix: DataFrame, features: Sequence[str], min_controls: int
     controls = matrix.filter(F.col("label") != 1).withColumn("_pat", null_pattern(features))
     w = Window.partitionBy("_pat").orderBy(*KEY)
     ranked = controls.withColumn("_prank", F.row_number().over(w))
-    counts = {r["_pat"]: r["count"] for r in controls.groupBy("_pat").count().collect()}
-    if len(counts) > MAX_PATTERNS:
-        raise ValueError(f"{len(counts)} distinct null patterns; reduce the feature set before removal")
+    # Pattern counts are bounded by MAX_PATTERNS, not by rows; the driver holds only them.
+    pattern_counts = controls.groupBy("_pat").count().limit(MAX_PATTERNS + 1).collect()
+    if len(pattern_counts) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} distinct null patterns; reduce the feature set before removal")
+    text = {int(r["_pat"], 2) if r["_pat"] else 0: r["_pat"] for r in pattern_counts}
+    counts = {int(r["_pat"], 2) if r["_pat"] else 0: r["count"] for r in pattern_counts}
 
     def split_ties(pats: list[int], removed: dict[int, int], budget: int) -> dict[int, int]:
         # The k smallest keys among the remaining rows of tied patterns.
-        done = spark.createDataFrame([(p, removed.get(p, 0)) for p in pats], "_pat long, _done long")
+        done = spark.createDataFrame([(text[p], removed.get(p, 0)) for p in pats], "_pat string, _done long")
         cand = (ranked.join(F.broadcast(done), "_pat", "inner").filter(F.col("_prank") > F.col("_done"))
                 .orderBy(*KEY).limit(budget).groupBy("_pat").count().collect())
-        return {r["_pat"]: r["count"] for r in cand}
+        return {int(r["_pat"], 2) if r["_pat"] else 0: r["count"] for r in cand}
 
     removed = _plan_removals(counts, len(features), min_controls, batch, threshold, split_ties)
-    cut = [(p, k) for p, k in removed.items() if k > 0] or [(-1, 0)]
-    cut_df = spark.createDataFrame(cut, "_pat long, _cut long")
+    cut = [(text[p], k) for p, k in removed.items() if k > 0] or [("", 0)]
+    cut_df = spark.createDataFrame(cut, "_pat string, _cut long")
     kept = (ranked.join(F.broadcast(cut_df), "_pat", "left")
             .filter(F.col("_prank") > F.coalesce(F.col("_cut"), F.lit(0))).select(*cols))
     return matrix.filter(F.col("label") == 1).unionByName(kept)

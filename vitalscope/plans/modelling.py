@@ -24,12 +24,12 @@ from ..sources.sinks import write_table
 from ..sources.tables import KEY, Tables
 from .diagnostics import select_by_importance
 from .extraction import lookback_measurements
-from .features import binned_stats, feature_matrix
+from .features import binned_stats, entity_features, wide_derived
 from .scoring import TARGET_RECALL, _choices, _curve_with_fbeta, cv_summary
 
 N_FOLDS = 5
 SELECTION_FOLDS = 3
-MIN_FEATURES = 5
+MIN_FEATURES = 10
 NULL_RUNS = 5
 NULL_PERCENTILE = 0.95
 SEARCH_TRIALS = 4
@@ -48,21 +48,21 @@ def _filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return filled
 
 
-def fit_boosted_a(rows: DataFrame, features: Sequence[str] = VARIABLES) -> DataFrame:
+def fit_boosted_a(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Depth-wise model with class weight, early stopping on the last grouped fold."""
     data = ML.grouped_validation(_filled(rows, features), "fold", N_FOLDS)
     model = ML.fit_boosted(data, features, ML.CONFIG_A, validation_col="_val")
     return ML.score(model, data, features).select(*KEY, "y", "fold", F.col("_val").alias("is_validation"), "p")
 
 
-def fit_boosted_b(rows: DataFrame, features: Sequence[str] = VARIABLES,
+def fit_boosted_b(rows: DataFrame, features: Sequence[str],
                   cfg: ML.BoostedConfig = ML.CONFIG_B) -> DataFrame:
     data = _filled(rows, features)
     model = ML.fit_boosted(data, features, cfg)
     return ML.score(model, data, features).select(*KEY, "y", "fold", "p")
 
 
-def oof_predict(rows: DataFrame, features: Sequence[str] = VARIABLES) -> DataFrame:
+def oof_predict(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return ML.oof_predict(rows, features, {"a": ML.CONFIG_A, "b": ML.CONFIG_B}, N_FOLDS)
 
 
@@ -71,18 +71,18 @@ def fit_stacker(oof: DataFrame) -> DataFrame:
     return ML.score(model, oof, ["p_a", "p_b"], "p_stack").select(*KEY, "y", "fold", "p_a", "p_b", "p_stack")
 
 
-def gain_importance(rows: DataFrame, features: Sequence[str] = VARIABLES) -> DataFrame:
+def gain_importance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     data = _filled(rows, features)
     return ML.gain_importance(ML.fit_boosted(data, features, ML.CONFIG_A), features, rows.sparkSession)
 
 
-def perm_importance(rows: DataFrame, features: Sequence[str] = VARIABLES, repeats: int = 5) -> DataFrame:
+def perm_importance(rows: DataFrame, features: Sequence[str], repeats: int = 5) -> DataFrame:
     data = _filled(rows, features).cache()
     model = ML.fit_boosted(data, features, ML.CONFIG_A)
     return ML.permutation_importance(model, data, features, repeats)
 
 
-def select_cv(rows: DataFrame, features: Sequence[str] = VARIABLES, folds: int = SELECTION_FOLDS,
+def select_cv(rows: DataFrame, features: Sequence[str], folds: int = SELECTION_FOLDS,
               min_features: int = MIN_FEATURES) -> DataFrame:
     """Permutation importance on up to three held-out folds, averaged, then threshold selection."""
     per_fold = []
@@ -105,7 +105,7 @@ def _cv_average_precision(rows: DataFrame, features: Sequence[str], folds: int)
     return float(ap) if ap is not None else 0.0
 
 
-def select_rfe(rows: DataFrame, features: Sequence[str] = VARIABLES, step: int = 2,
+def select_rfe(rows: DataFrame, features: Sequence[str], step: int = 5,
                min_features: int = MIN_FEATURES, tolerance: float = 0.01, folds: int = SELECTION_FOLDS) -> DataFrame:
     """Recursive elimination by gain importance, tracking grouped-CV average precision."""
     spark = rows.sparkSession
@@ -131,7 +131,7 @@ def select_rfe(rows: DataFrame, features: Sequence[str] = VARIABLES, step: int =
     return ranked.select("step", "n_features", "features", "cv_ap", (F.col("_r") == 1).alias("best"))
 
 
-def null_importances(rows: DataFrame, features: Sequence[str] = VARIABLES, runs: int = NULL_RUNS) -> DataFrame:
+def null_importances(rows: DataFrame, features: Sequence[str], runs: int = NULL_RUNS) -> DataFrame:
     """Gain importances of models fitted on label-shuffled rows, one row per (run, feature)."""
     data = _filled(rows, features).cache()
     parts = []
@@ -156,12 +156,12 @@ def importance_join(real: DataFrame, stats: DataFrame) -> DataFrame:
     return j.withColumn("spurious", F.col("real_importance") <= F.col("null_importance_pct"))
 
 
-def select_null_importance(rows: DataFrame, features: Sequence[str] = VARIABLES) -> DataFrame:
+def select_null_importance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     joined = importance_join(gain_importance(rows, features), null_stats(null_importances(rows, features)))
     return joined.select("feature", "real_importance", "null_importance_pct", (~F.col("spurious")).alias("kept"))
 
 
-def param_search(rows: DataFrame, features: Sequence[str] = VARIABLES, trials: int = SEARCH_TRIALS,
+def param_search(rows: DataFrame, features: Sequence[str], trials: int = SEARCH_TRIALS,
                  folds: int = SELECTION_FOLDS) -> DataFrame:
     """Seeded random search; score = recall + 0.5 precision at the target-recall threshold of OOF scores."""
     spark = rows.sparkSession
@@ -184,7 +184,7 @@ def param_search(rows: DataFrame, features: Sequence[str] = VARIABLES, trials: i
     return df.withColumn("best", F.row_number().over(w) == 1)
 
 
-def local_attribution(rows: DataFrame, features: Sequence[str] = VARIABLES) -> DataFrame:
+def local_attribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     data = _filled(rows, features)
     model = ML.fit_boosted(data, features, ML.CONFIG_A)
     return ML.tree_attributions(model, data, features)
@@ -229,29 +229,41 @@ def fit_baseline_lr(tables: Tables) -> DataFrame:
     return rows.sparkSession.createDataFrame(coefs, "feature string, coefficient double")
 
 
-def preprocess_features(matrix: DataFrame, n_imputations: int = 5) -> DataFrame:
-    """Drop weak labels, greedy control removal, usable-feature filter, chained-equation imputation."""
+def engineered_features(tables: Tables) -> tuple[DataFrame, list[str]]:
+    """The per-entity engineered feature table and its feature columns."""
+    ef = entity_features(wide_derived(lookback_measurements(tables)))
+    return ef, [c for c in ef.columns if c not in (*KEY, "label")]
+
+
+def missing_treated(matrix: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Drop weak labels, greedily remove controls, keep features within both missing-rate limits."""
     labelled = matrix.filter(F.col("label") != -1)
-    after = M.greedy_removal(labelled, VARIABLES).cache()
-    usable = [r["feature"] for r in M.usable_features(after, VARIABLES).filter("usable").collect()]
-    imputed = mice(after.select(*KEY, "label", *usable), KEY, usable, n_imputations=n_imputations, floor=0.0)
-    return imputed
+    after = M.greedy_removal(labelled, features).cache()
+    usable = [r["feature"] for r in M.usable_features(after, features).filter("usable").collect()]
+    return after.select(*KEY, "label", *usable), usable
+
+
+def preprocess_features(matrix: DataFrame, features: Sequence[str], n_imputations: int = 5) -> DataFrame:
+    """Greedy control removal, asymmetric missing-rate filter and chained-equation imputation."""
+    treated, usable = missing_treated(matrix, features)
+    return mice(treated, KEY, usable, n_imputations=n_imputations, floor=0.0)
 
 
-def mice_impute(matrix: DataFrame) -> DataFrame:
-    after = M.greedy_removal(matrix, VARIABLES).cache()
-    usable = [r["feature"] for r in M.usable_features(after, VARIABLES).filter("usable").collect()]
-    return mice(after.select(*KEY, "label", *usable), KEY, usable, n_imputations=5, floor=0.0)
+def mice_impute(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Five chained-equation runs over the usable features, averaged, imputed values floored at zero."""
+    return preprocess_features(matrix, features, n_imputations=5)
 
 
-def final_impute(rows: DataFrame, selected: Sequence[str]) -> DataFrame:
-    return mice(rows.select(*KEY, "y", "fold", *selected), KEY, list(selected), n_imputations=1, floor=None,
-                noise=False)
+def final_impute(treated: DataFrame, selected: Sequence[str]) -> DataFrame:
+    """Deterministic iterative imputer fitted on the labelled training matrix, selected features only."""
+    rows = treated.filter(F.col("label").isin(0, 1)).select(*KEY, "label", *selected)
+    return mice(rows, KEY, list(selected), n_imputations=1, floor=None, noise=False)
 
 
 def train_evaluate(tables: Tables, out_dir: str | None = None) -> DataFrame:
     """Preprocess, select, tune, score out of fold with two models, blend, evaluate per fold."""
-    pre = preprocess_features(feature_matrix(tables)).cache()
+    matrix, names = engineered_features(tables)
+    pre = preprocess_features(matrix, names).cache()
     features = [c for c in pre.columns if c not in (*KEY, "label")]
     rows = model_rows(pre).cache()
     kept = [r["feature"] for r in select_cv(rows, features, min_features=min(MIN_FEATURES, len(features)))
@@ -281,65 +293,68 @@ def train_evaluate(tables: Tables, out_dir: str | None = None) -> DataFrame:
 
 
 # --- (spark, folder) entry points --------------------------------------------
-def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return model_rows(feature_matrix(Tables(spark, root))).cache()
+def _rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """Labelled, preprocessed engineered features with grouped folds, and the feature names."""
+    matrix, names = engineered_features(Tables(spark, root))
+    rows = model_rows(preprocess_features(matrix, names)).cache()
+    return rows, [c for c in rows.columns if c not in (*KEY, "y", "fold")]
 
 
 def run_fit_boosted_a(spark, root):
-    return fit_boosted_a(_rows(spark, root))
+    return fit_boosted_a(*_rows(spark, root))
 
 
 def run_fit_boosted_b(spark, root):
-    return fit_boosted_b(_rows(spark, root))
+    return fit_boosted_b(*_rows(spark, root))
 
 
 def run_oof_predict(spark, root):
-    return oof_predict(_rows(spark, root))
+    return oof_predict(*_rows(spark, root))
 
 
 def run_fit_stacker(spark, root):
-    return fit_stacker(oof_predict(_rows(spark, root)).cache())
+    return fit_stacker(oof_predict(*_rows(spark, root)).cache())
 
 
 def run_gain_importance(spark, root):
-    return gain_importance(_rows(spark, root))
+    return gain_importance(*_rows(spark, root))
 
 
 def run_perm_importance(spark, root):
-    return perm_importance(_rows(spark, root))
+    return perm_importance(*_rows(spark, root))
 
 
 def run_select_cv(spark, root):
-    return select_cv(_rows(spark, root))
+    return select_cv(*_rows(spark, root))
 
 
 def run_select_rfe(spark, root):
-    return select_rfe(_rows(spark, root))
+    return select_rfe(*_rows(spark, root))
 
 
 def run_null_stats(spark, root):
-    return null_stats(null_importances(_rows(spark, root)))
+    return null_stats(null_importances(*_rows(spark, root)))
 
 
 def run_importance_join(spark, root):
-    rows = _rows(spark, root)
-    return importance_join(gain_importance(rows), null_stats(null_importances(rows)))
+    rows, feats = _rows(spark, root)
+    return importance_join(gain_importance(rows, feats), null_stats(null_importances(rows, feats)))
 
 
 def run_select_null_importance(spark, root):
-    return select_null_importance(_rows(spark, root))
+    return select_null_importance(*_rows(spark, root))
 
 
 def run_param_search(spark, root):
-    return param_search(_rows(spark, root))
+    return param_search(*_rows(spark, root))
 
 
 def run_local_attribution(spark, root):
-    return local_attribution(_rows(spark, root))
+    return local_attribution(*_rows(spark, root))
 
 
 def run_attribution_ranking(spark, root):
-    return attribution_ranking(local_attribution(_rows(spark, root)))
+    return attribution_ranking(local_attribution(*_rows(spark, root)))
 
 
 def run_fit_baseline_lr(spark, root):
@@ -347,17 +362,19 @@ def run_fit_baseline_lr(spark, root):
 
 
 def run_mice_impute(spark, root):
-    return mice_impute(feature_matrix(Tables(spark, root)))
+    return mice_impute(*engineered_features(Tables(spark, root)))
 
 
 def run_final_impute(spark, root):
-    rows = _rows(spark, root)
-    kept = [r["feature"] for r in select_cv(rows).filter("kept").collect()]
-    return final_impute(rows, kept)
+    rows, feats = _rows(spark, root)
+    kept = [r["feature"] for r in select_cv(rows, feats).filter("kept").collect()]
+    matrix, names = engineered_features(Tables(spark, root))
+    treated, _ = missing_treated(matrix, names)
+    return final_impute(treated, kept)
 
 
 def run_preprocess_features(spark, root):
-    return preprocess_features(feature_matrix(Tables(spark, root)))
+    return preprocess_features(*engineered_features(Tables(spark, root)))
 
 
 def run_train_evaluate(spark, root):
