@@ -29,9 +29,9 @@ SEED = 42
 
 @dataclass(frozen=True)
 class BoostedConfig:
-    """Boosted-tree settings; ``a`` is shallow and slow-learning, ``b`` deeper with leaf limits."""
+    """Boosted-tree settings; every fit early-stops on a validation slice of its training groups."""
 
-    max_iter: int = 60
+    max_iter: int = 300
     max_depth: int = 4
     step_size: float = 0.05
     subsampling_rate: float = 0.8
@@ -43,9 +43,10 @@ class BoostedConfig:
     extra: dict = field(default_factory=dict)
 
 
+# Defaults of the two boosted models: 300 trees, depth 4, rate 0.05, row and
+# column subsample 0.8; the second also needs 20 rows per leaf.
 CONFIG_A = BoostedConfig()
-CONFIG_B = BoostedConfig(max_iter=80, max_depth=6, step_size=0.1, subsampling_rate=0.9, feature_subset="sqrt",
-                         min_instances_per_node=3, min_info_gain=0.001)
+CONFIG_B = BoostedConfig(min_instances_per_node=20)
 
 
 def class_weight(df: DataFrame, label: str = "y") -> float:
@@ -103,11 +104,12 @@ def oof_predict(rows: DataFrame, features: Sequence[str], configs: dict[str, Boo
     """Out-of-fold scores ``p_<name>`` for every row; ``rows`` carry KEYS, y and fold.
 
     Per held-out fold: median fill fitted on the other folds, one fit per
-    config with class weights, score the held-out rows.
+    config with class weights, early-stopped on the next fold's groups (never
+    on the held-out rows), then the held-out rows are scored.
     """
     parts = []
     for f in range(k):
-        train = rows.filter(F.col("fold") != f)
+        train = rows.filter(F.col("fold") != f).withColumn("_val", F.col("fold") == F.lit((f + 1) % k))
         test = rows.filter(F.col("fold") == f)
         train, test = median_fill(train, test, features)
         out = test.select(*KEYS, "y", "fold")
@@ -115,8 +117,8 @@ def oof_predict(rows: DataFrame, features: Sequence[str], configs: dict[str, Boo
             if train.filter(F.col("y") == 1).limit(1).count() == 0:
                 preds = test.select(*KEYS, F.lit(0.0).alias(f"p_{name}"))
             else:
-                preds = score(fit_boosted(train, features, cfg, seed=seed + f), test, features,
-                              f"p_{name}").select(*KEYS, f"p_{name}")
+                preds = score(fit_boosted(train, features, cfg, validation_col="_val", seed=seed + f), test,
+                              features, f"p_{name}").select(*KEYS, f"p_{name}")
             out = out.join(preds, KEYS, "inner")
         parts.append(out)
     res = parts[0]
@@ -272,13 +274,17 @@ def tree_attributions(model, rows: DataFrame, features: Sequence[str], keys: Seq
 
 
 def random_configs(n: int, seed: int = SEED) -> list[BoostedConfig]:
-    """Seeded random boosted-tree configurations from the search space."""
+    """Seeded random configurations from the search space.
+
+    Trees 100-500, depth 4-7, learning rate 0.01-0.2 (log scale), row and
+    column subsample 0.6-1.0, positive-weight multiplier 5-25.
+    """
     rng = random.Random(seed)
     out = []
     for _ in range(n):
         out.append(BoostedConfig(
-            max_iter=rng.randint(20, 100), max_depth=rng.randint(3, 6),
+            max_iter=rng.randint(100, 500), max_depth=rng.randint(4, 7),
             step_size=float(np.exp(rng.uniform(np.log(0.01), np.log(0.2)))),
             subsampling_rate=rng.uniform(0.6, 1.0), feature_subset=f"{rng.uniform(0.6, 1.0):.2f}",
-            min_instances_per_node=rng.randint(1, 5), pos_weight_multiplier=rng.uniform(0.5, 2.0)))
+            pos_weight_multiplier=rng.uniform(5.0, 25.0)))
     return out

@@ -48,6 +48,14 @@ def _filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return filled
 
 
+def _fit(data: DataFrame, features: Sequence[str], cfg: ML.BoostedConfig = ML.CONFIG_A,
+         held_out: int | None = None, seed: int = ML.SEED):
+    """Fit with early stopping on one training fold: the fold after ``held_out``, else the last."""
+    val = (held_out + 1) % N_FOLDS if held_out is not None else N_FOLDS - 1
+    return ML.fit_boosted(data.withColumn("_val", F.col("fold") == F.lit(val)), features, cfg,
+                          validation_col="_val", seed=seed)
+
+
 def fit_boosted_a(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Depth-wise model with class weight, early stopping on the last grouped fold."""
     data = ML.grouped_validation(_filled(rows, features), "fold", N_FOLDS)
@@ -57,9 +65,10 @@ def fit_boosted_a(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_boosted_b(rows: DataFrame, features: Sequence[str],
                   cfg: ML.BoostedConfig = ML.CONFIG_B) -> DataFrame:
-    data = _filled(rows, features)
-    model = ML.fit_boosted(data, features, cfg)
-    return ML.score(model, data, features).select(*KEY, "y", "fold", "p")
+    """Second model (20 rows per leaf), early stopping on the last grouped fold."""
+    data = ML.grouped_validation(_filled(rows, features), "fold", N_FOLDS)
+    model = ML.fit_boosted(data, features, cfg, validation_col="_val")
+    return ML.score(model, data, features).select(*KEY, "y", "fold", F.col("_val").alias("is_validation"), "p")
 
 
 def oof_predict(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -73,12 +82,12 @@ def fit_stacker(oof: DataFrame) -> DataFrame:
 
 def gain_importance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     data = _filled(rows, features)
-    return ML.gain_importance(ML.fit_boosted(data, features, ML.CONFIG_A), features, rows.sparkSession)
+    return ML.gain_importance(_fit(data, features), features, rows.sparkSession)
 
 
 def perm_importance(rows: DataFrame, features: Sequence[str], repeats: int = 5) -> DataFrame:
     data = _filled(rows, features).cache()
-    model = ML.fit_boosted(data, features, ML.CONFIG_A)
+    model = _fit(data, features)
     return ML.permutation_importance(model, data, features, repeats)
 
 
@@ -88,7 +97,7 @@ def select_cv(rows: DataFrame, features: Sequence[str], folds: int = SELECTION_F
     per_fold = []
     for f in range(min(folds, N_FOLDS)):
         train, test = ML.median_fill(rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f), features)
-        model = ML.fit_boosted(train, features, ML.CONFIG_A, seed=ML.SEED + f)
+        model = _fit(train, features, held_out=f, seed=ML.SEED + f)
         imp = ML.permutation_importance(model, test, features)
         per_fold.append(imp.select("feature", F.col("importance_mean").alias("importance"), F.lit(f).alias("fold")))
     allf = per_fold[0]
@@ -186,7 +195,7 @@ def param_search(rows: DataFrame, features: Sequence[str], trials: int = SEARCH_
 
 def local_attribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     data = _filled(rows, features)
-    model = ML.fit_boosted(data, features, ML.CONFIG_A)
+    model = _fit(data, features)
     return ML.tree_attributions(model, data, features)
 
 
