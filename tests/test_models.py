@@ -1,0 +1,89 @@
+"""Correlated-AUC test, paired t test and tree attributions against direct computations."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from vitalscope.functions.pvalues import normal_two_sided, student_t_two_sided
+from vitalscope.operators import models as ML
+from vitalscope.plans import scoring as S
+
+
+def _delong_bruteforce(y, p1, p2):
+    """DeLong from pairwise kernels (O(n^2)), ties count one half."""
+    pos = [i for i, v in enumerate(y) if v == 1]
+    neg = [i for i, v in enumerate(y) if v == 0]
+
+    def psi(a, b):
+        return 1.0 if a > b else 0.5 if a == b else 0.0
+
+    out = []
+    for p in (p1, p2):
+        v10 = np.array([np.mean([psi(p[i], p[j]) for j in neg]) for i in pos])
+        v01 = np.array([np.mean([psi(p[i], p[j]) for i in pos]) for j in neg])
+        out.append((v10.mean(), v10, v01))
+    (a1, x1, y1), (a2, x2, y2) = out
+    s10 = np.cov(np.vstack([x1, x2]))
+    s01 = np.cov(np.vstack([y1, y2]))
+    s = s10 / len(pos) + s01 / len(neg)
+    z = (a1 - a2) / math.sqrt(s[0, 0] + s[1, 1] - 2 * s[0, 1])
+    return a1, a2, s[0, 0], s[1, 1], s[0, 1], z
+
+
+def test_delong_matches_pairwise_definition(spark):
+    rng = np.random.default_rng(2)
+    n = 80
+    y = (rng.random(n) < 0.35).astype(int)
+    p1 = np.round(rng.random(n) * 0.5 + y * 0.3, 2)     # rounded: many ties
+    p2 = np.round(rng.random(n) * 0.8 + y * 0.1, 1)
+    rows = [(i, i, int(y[i]), float(p1[i]), float(p2[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "subject_id long, hadm_id long, y int, p double, p2 double")
+    got = S.delong(df).first()
+    a1, a2, v1, v2, c12, z = _delong_bruteforce(list(y), list(p1), list(p2))
+    assert got["auc1"] == pytest.approx(a1, abs=1e-12)
+    assert got["auc2"] == pytest.approx(a2, abs=1e-12)
+    assert got["var1"] == pytest.approx(v1, abs=1e-12)
+    assert got["var2"] == pytest.approx(v2, abs=1e-12)
+    assert got["cov12"] == pytest.approx(c12, abs=1e-12)
+    assert got["z"] == pytest.approx(z, abs=1e-9)
+    assert got["p_value"] == pytest.approx(normal_two_sided(z), abs=1e-12)
+
+
+def test_paired_ttest_matches_formula(spark):
+    a = [0.71, 0.65, 0.80, 0.74, 0.69]
+    b = [0.70, 0.60, 0.75, 0.76, 0.61]
+    rows = [("p", "auroc", f, v) for f, v in enumerate(a)] + [("p2", "auroc", f, v) for f, v in enumerate(b)] + \
+           [("p", "avg_precision", 0, 0.1)]
+    detail = spark.createDataFrame(rows, "model string, metric string, fold int, value double")
+    got = S.paired_ttest(detail).first()
+    d = np.array(a) - np.array(b)
+    t = d.mean() / (d.std(ddof=1) / math.sqrt(len(d)))
+    assert got["n"] == 5
+    assert got["t"] == pytest.approx(t, abs=1e-9)
+    assert got["p_value"] == pytest.approx(student_t_two_sided(t, 4), abs=1e-12)
+
+
+def test_tree_attributions_add_up_to_the_margin(spark):
+    rng = np.random.default_rng(9)
+    n = 120
+    x = rng.normal(size=(n, 3))
+    y = ((x[:, 0] + 0.5 * x[:, 1] + rng.normal(scale=0.5, size=n)) > 0).astype(int)
+    rows = [(i, i, int(y[i]), *map(float, x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "subject_id long, hadm_id long, y int, a double, b double, c double")
+    feats = ["a", "b", "c"]
+    model = ML.fit_boosted(df, feats, ML.BoostedConfig(max_iter=15, max_depth=3, subsampling_rate=1.0,
+                                                       feature_subset="all"))
+    attr = ML.tree_attributions(model, df, feats)
+    total = attr.groupBy("subject_id", "hadm_id").agg((F.sum("contribution") + F.first("base_value")).alias("m"))
+    raw = model.transform(ML._assemble(df.withColumn("y", F.col("y").cast("double")), feats)).select(
+        "subject_id", "hadm_id", vector_to_array("rawPrediction")[1].alias("raw"))
+    joined = total.join(raw, ["subject_id", "hadm_id"]).collect()
+    assert len(joined) == n
+    for r in joined:
+        # GBT raw prediction is (-margin, margin); the attributions add up to the margin.
+        assert r["m"] == pytest.approx(r["raw"], abs=1e-9)
