@@ -49,9 +49,9 @@ def _filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _fit(data: DataFrame, features: Sequence[str], cfg: ML.BoostedConfig = ML.CONFIG_A,
-         held_out: int | None = None, seed: int = ML.SEED):
+         held_out: int | None = None, seed: int = ML.SEED, folds: int = N_FOLDS):
     """Fit with early stopping on one training fold: the fold after ``held_out``, else the last."""
-    val = (held_out + 1) % N_FOLDS if held_out is not None else N_FOLDS - 1
+    val = (held_out + 1) % folds if held_out is not None else folds - 1
     return ML.fit_boosted(data.withColumn("_val", F.col("fold") == F.lit(val)), features, cfg,
                           validation_col="_val", seed=seed)
 
@@ -80,9 +80,9 @@ def fit_stacker(oof: DataFrame) -> DataFrame:
     return ML.score(model, oof, ["p_a", "p_b"], "p_stack").select(*KEY, "y", "fold", "p_a", "p_b", "p_stack")
 
 
-def gain_importance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def gain_importance(rows: DataFrame, features: Sequence[str], folds: int = N_FOLDS) -> DataFrame:
     data = _filled(rows, features)
-    return ML.gain_importance(_fit(data, features), features, rows.sparkSession)
+    return ML.gain_importance(_fit(data, features, folds=folds), features, rows.sparkSession)
 
 
 def perm_importance(rows: DataFrame, features: Sequence[str], repeats: int = 5) -> DataFrame:
@@ -130,7 +130,7 @@ def select_rfe(rows: DataFrame, features: Sequence[str], step: int = 5,
         best = max(best, ap)
         if len(current) - step < min_features:
             break
-        imp = gain_importance(rows, current).orderBy("importance", "feature").limit(step).collect()
+        imp = gain_importance(rows, current, folds).orderBy("importance", "feature").limit(step).collect()
         drop = {r["feature"] for r in imp}
         current = [f for f in current if f not in drop]
     df = spark.createDataFrame(history, "step int, n_features int, features string, cv_ap double")
