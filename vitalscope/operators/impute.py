@@ -17,7 +17,8 @@ A round is two distributed steps and one small driver step:
    seeded from the row key, so the result does not depend on partitioning.
 
 Rounds update all targets from the previous round's values (Jacobi order).
-Lineage is cut with a reliable ``checkpoint()`` every few rounds.
+Each round's table is cached for the next; lineage is cut with a reliable
+``checkpoint()`` every few rounds.
 """
 
 from __future__ import annotations
@@ -174,7 +175,7 @@ def mice(df: DataFrame, keys: Sequence[str], features: Sequence[str], n_imputati
              for i, f in enumerate(feats)]
     cur = df.select(*others, F.xxhash64(*keys).alias("_h"),
                     F.array(*[F.col(f).isNotNull() for f in feats]).alias("_o"),
-                    F.flatten(F.array_repeat(F.array(*start), runs)).alias("_x"))
+                    F.flatten(F.array_repeat(F.array(*start), runs)).alias("_x")).cache()
     gram_schema = StructType([StructField("run", IntegerType()), StructField("grp", IntegerType()),
                               StructField("gram", ArrayType(DoubleType()))])
     for it in range(max_iter):
@@ -183,9 +184,12 @@ def mice(df: DataFrame, keys: Sequence[str], features: Sequence[str], n_imputati
                   .select("run", "grp", vector_to_array("g").alias("g")).collect())
         grams = {(r["run"], r["grp"]): np.array(r["g"]).reshape(p + 1, p + 1) for r in summed}
         w, sigma = _solve(grams, groups, p, runs)
-        cur = cur.mapInPandas(_update(p, runs, w, sigma, targets, floor, noise, seed, it), cur.schema)
-        if (it + 1) % CHECKPOINT_EVERY == 0:
-            cur = cur.checkpoint()
+        nxt = cur.mapInPandas(_update(p, runs, w, sigma, targets, floor, noise, seed, it), cur.schema)
+        # Each round reads the previous one once; a lost cached block is recomputed
+        # from the last reliable checkpoint, at most CHECKPOINT_EVERY rounds back.
+        nxt = nxt.checkpoint() if (it + 1) % CHECKPOINT_EVERY == 0 else nxt.cache()
+        cur.unpersist()
+        cur = nxt
     # Observed cells never change, so complete columns come back as they went in (as double).
     avg = [sum((F.col("_x")[r * p + i] for r in range(runs)), F.lit(0.0)) / F.lit(float(runs)) for i in range(p)]
     outs = {f: avg[i].alias(f) for i, f in enumerate(feats)}
