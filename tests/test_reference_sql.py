@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from vitalscope.plans import audits as A
+from vitalscope.plans import audits_sql as AS
 from vitalscope.plans import diagnostics as D
 from vitalscope.plans import extraction as X
 from vitalscope.plans import extraction_sql as XS
@@ -69,6 +71,14 @@ CASES = {
     "missing_exceeding": (Q.run_missing_exceeding, FS.MISSING_EXCEEDING_SQL),
     "removal_priority": (Q.run_removal_priority, FS.REMOVAL_PRIORITY_SQL),
     "simple_impute_scale": (D.run_simple_impute_scale, FS.SIMPLE_IMPUTE_SCALE_SQL),
+    "admissions_validate": (A.run_admissions_validate, AS.ADMISSIONS_VALIDATE_SQL),
+    "lab_result_dedup": (A.run_lab_result_dedup, AS.LAB_RESULT_DEDUP_SQL),
+    "lab_abnormal_rate": (A.run_lab_abnormal_rate, AS.LAB_ABNORMAL_RATE_SQL),
+    "procedure_order_upsert": (A.run_procedure_order_upsert, AS.PROCEDURE_ORDER_UPSERT_SQL),
+    "charting_gaps": (A.run_charting_gaps, AS.CHARTING_GAPS_SQL),
+    "charting_volume": (A.run_charting_volume, AS.CHARTING_VOLUME_SQL),
+    "late_arrival_report": (A.run_late_arrival_report, AS.LATE_ARRIVAL_REPORT_SQL),
+    "cxr_labeler_agreement": (A.run_cxr_labeler_agreement, AS.CXR_LABELER_AGREEMENT_SQL),
 }
 
 
