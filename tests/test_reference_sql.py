@@ -14,6 +14,8 @@ from vitalscope.plans import features_sql as FS
 from vitalscope.plans import quality as Q
 from vitalscope.plans import scoring as S
 from vitalscope.plans import scoring_sql as SS
+from vitalscope.streaming import ingest as I
+from vitalscope.streaming import ingest_sql as IS
 
 from .compare import assert_same, duck
 
@@ -79,6 +81,9 @@ CASES = {
     "charting_volume": (A.run_charting_volume, AS.CHARTING_VOLUME_SQL),
     "late_arrival_report": (A.run_late_arrival_report, AS.LATE_ARRIVAL_REPORT_SQL),
     "cxr_labeler_agreement": (A.run_cxr_labeler_agreement, AS.CXR_LABELER_AGREEMENT_SQL),
+    "chart_stream_ingest": (I.run_chart_stream_ingest, IS.CHART_STREAM_INGEST_SQL),
+    "vitals_hourly_stream": (I.run_vitals_hourly_stream, IS.VITALS_HOURLY_STREAM_SQL),
+    "lookback_stream": (I.run_lookback_stream, IS.LOOKBACK_STREAM_SQL),
 }
 
 

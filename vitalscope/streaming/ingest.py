@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the charting and lab feeds.
 
 * ``ingest_chart_stream``: schema-on-read, validation, quarantine, exact
-  deduplication and append to a clean table partitioned by chart month.  Each
-  micro-batch is anti-joined against the clean table's affected months only,
+  deduplication and append to a clean table partitioned by chart day.  Each
+  micro-batch is anti-joined against the clean table's affected days only,
   so a replayed batch (after a failure) or a restart from a new checkpoint
   never appends a row twice.
 * ``vitals_hourly_stream``: hourly per-admission, per-item roll-up that is
@@ -55,8 +55,9 @@ def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: i
 
 
 def valid_chart_row() -> F.Column:
-    value_ok = F.col("value").isNotNull() & (F.length(F.trim(F.col("value"))) > 0)
-    num_ok = F.col("valuenum").isNull() | ~F.isnan("valuenum")
+    """Known admission, a finite number or none, and a charted value with a non-blank character."""
+    value_ok = F.col("value").isNotNull() & F.col("value").rlike(r"\S")
+    num_ok = F.col("valuenum").isNull() | is_finite("valuenum")
     return F.col("hadm_id").isNotNull() & num_ok & value_ok
 
 
@@ -77,16 +78,19 @@ def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
         marked = batch.withColumn("_ok", F.coalesce(valid_chart_row(), F.lit(False)))
         marked.filter(~F.col("_ok")).drop("_ok").withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("append").parquet(quarantine_path)
-        fresh = (marked.filter("_ok").drop("_ok").dropDuplicates(CHART_COLUMNS)
+        base = (marked.filter("_ok").drop("_ok").dropDuplicates(CHART_COLUMNS)
                  .withColumn("is_late", F.coalesce(
                      F.col("storetime") > F.col("charttime") + F.expr(f"INTERVAL {LATE_HOURS} HOURS"), F.lit(False)))
-                 .withColumn("chart_month", F.date_trunc("month", "charttime").cast("date")))
+                 .withColumn("chart_day", F.to_date("charttime"))).cache()
+        fresh = base
         if _exists(spark, clean_path):
-            months = [r["chart_month"] for r in fresh.select("chart_month").distinct().collect()]
-            seen = spark.read.parquet(clean_path).filter(F.col("chart_month").isin(months))
+            # Only the chart days this batch touches are read back (partition pruning).
+            days = [r["chart_day"] for r in fresh.select("chart_day").distinct().collect()]
+            seen = spark.read.parquet(clean_path).filter(F.col("chart_day").isin(days))
             cond = [fresh[c].eqNullSafe(seen[c]) for c in CHART_COLUMNS]
             fresh = fresh.join(seen.select(*CHART_COLUMNS), cond, "left_anti")
-        fresh.repartition("chart_month").write.mode("append").partitionBy("chart_month").parquet(clean_path)
+        fresh.repartition("chart_day").write.mode("append").partitionBy("chart_day").parquet(clean_path)
+        base.unpersist()
 
     q = (_stream(spark, source, CHART_SCHEMA, max_files_per_trigger).writeStream
          .foreachBatch(process).option("checkpointLocation", checkpoint)
