@@ -23,6 +23,7 @@ Each round's table is cached for the next; lineage is cut with a reliable
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -37,6 +38,8 @@ from ..session import ensure_checkpoint_dir
 
 RIDGE = 1e-6
 CHECKPOINT_EVERY = 3
+# Working-table partitions hold about this many bytes of imputation state.
+PARTITION_BYTES = 128 << 20
 _MASK64 = (1 << 64) - 1
 
 
@@ -110,7 +113,10 @@ def _solve(grams: dict[tuple[int, int], np.ndarray], groups: list[list[int]], p:
                     continue
                 xtx = gram[np.ix_(idx, idx)] + RIDGE * max(n, 1.0) * np.eye(len(idx))
                 xty = gram[idx, j + 1]
-                beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+                try:
+                    beta = np.linalg.solve(xtx, xty)
+                except np.linalg.LinAlgError:
+                    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
                 rss = gram[j + 1, j + 1] - 2 * beta @ xty + beta @ gram[np.ix_(idx, idx)] @ beta
                 w[r, :, j] = 0.0
                 w[r, idx, j] = beta
@@ -162,7 +168,7 @@ def mice(df: DataFrame, keys: Sequence[str], features: Sequence[str], n_imputati
     runs = max(n_imputations, 1) if noise else 1
     spark = df.sparkSession
     others = [c for c in df.columns if c not in feats]
-    stats = df.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)],
+    stats = df.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)],
                    *[F.count_if(F.col(f).isNull()).alias(f"z{i}") for i, f in enumerate(feats)]).first()
     means = [stats[f"m{i}"] for i in range(p)]
     targets = [i for i in range(p) if stats[f"z{i}"] > 0 and means[i] is not None]
@@ -175,7 +181,12 @@ def mice(df: DataFrame, keys: Sequence[str], features: Sequence[str], n_imputati
              for i, f in enumerate(feats)]
     cur = df.select(*others, F.xxhash64(*keys).alias("_h"),
                     F.array(*[F.col(f).isNotNull() for f in feats]).alias("_o"),
-                    F.flatten(F.array_repeat(F.array(*start), runs)).alias("_x")).cache()
+                    F.flatten(F.array_repeat(F.array(*start), runs)).alias("_x"))
+    # One row per entity: size partitions by the state a row carries, not by the upstream shuffle.
+    rows_per_part = max(1, PARTITION_BYTES // (8 * p * runs + 16 * p + 64))
+    want = max(1, math.ceil(stats["_n"] / rows_per_part))
+    have = cur.rdd.getNumPartitions()
+    cur = (cur.coalesce(want) if want < have else cur).cache()
     gram_schema = StructType([StructField("run", IntegerType()), StructField("grp", IntegerType()),
                               StructField("gram", ArrayType(DoubleType()))])
     for it in range(max_iter):
