@@ -63,6 +63,7 @@ CASES = {
     "ts_rmssd": (Fe.run_ts_rmssd, FS.TS_RMSSD_SQL),
     "ts_mad": (Fe.run_ts_mad, FS.TS_MAD_SQL),
     "ts_trend_tau": (Fe.run_ts_trend_tau, FS.TS_TREND_TAU_SQL),
+    "ts_sampen": (Fe.run_ts_sampen, FS.TS_SAMPEN_SQL),
     "successive_diff": (Fe.run_successive_diff, FS.SUCCESSIVE_DIFF_SQL),
     "binned_stats": (Fe.run_binned_stats, FS.BINNED_STATS_SQL),
     "feature_table_profile": (Fe.run_feature_table_profile, FS.FEATURE_TABLE_PROFILE_SQL),

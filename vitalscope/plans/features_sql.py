@@ -148,3 +148,31 @@ FROM lg LEFT JOIN st ON st.held = lg.fold AND st.feature = lg.feature"""
 OOF_JOIN_SQL_TEMPLATE = """WITH {scored}, {matrix}
 SELECT s.subject_id, s.hadm_id, s.y, s.fold, s.p, {cols}
 FROM scored s JOIN matrix m USING (subject_id, hadm_id)"""
+
+# Regularity score: templates of length 2 and 3 of the standardised series;
+# phi(m) counts templates within 0.2 of every other template in at least one
+# coordinate, over K^2.  Zero below ten points or for a constant series.
+TS_SAMPEN_SQL = f"""WITH {SERIES_CTE},
+ser AS (SELECT subject_id, hadm_id, var_name, max(n) AS n, min(mn) = max(mx) AS flat
+        FROM mom GROUP BY subject_id, hadm_id, var_name HAVING count(*) >= 3),
+zz AS (SELECT subject_id, hadm_id, var_name, n, i, (x - mu) / stddev_pop(x) OVER w AS z
+       FROM mom WHERE n >= 10 AND mn <> mx WINDOW w AS (PARTITION BY subject_id, hadm_id, var_name)),
+tz AS (SELECT *, lead(z, 1) OVER o AS z1, lead(z, 2) OVER o AS z2
+       FROM zz WINDOW o AS (PARTITION BY subject_id, hadm_id, var_name ORDER BY i)),
+pr AS (
+  SELECT a.subject_id, a.hadm_id, a.var_name, a.n, a.i,
+         bool_and(abs(a.z - b.z) <= 0.2 OR abs(a.z1 - b.z1) <= 0.2)
+           FILTER (WHERE a.i <= a.n - 1 AND b.i <= b.n - 1) AS ok2,
+         bool_and(abs(a.z - b.z) <= 0.2 OR abs(a.z1 - b.z1) <= 0.2 OR abs(a.z2 - b.z2) <= 0.2)
+           FILTER (WHERE a.i <= a.n - 2 AND b.i <= b.n - 2) AS ok3
+  FROM tz a JOIN tz b USING (subject_id, hadm_id, var_name)
+  GROUP BY a.subject_id, a.hadm_id, a.var_name, a.n, a.i),
+ph AS (
+  SELECT subject_id, hadm_id, var_name,
+         count(*) FILTER (WHERE ok2) / pow(max(n) - 1, 2) AS phi2,
+         count(*) FILTER (WHERE ok3) / pow(max(n) - 2, 2) AS phi3
+  FROM pr GROUP BY subject_id, hadm_id, var_name)
+SELECT s.subject_id, s.hadm_id, s.var_name, s.n,
+       CASE WHEN s.n < 10 OR s.flat OR ph.phi2 = 0 OR ph.phi3 = 0 THEN 0.0
+            ELSE -ln(ph.phi3 / ph.phi2) END AS sampen
+FROM ser s LEFT JOIN ph USING (subject_id, hadm_id, var_name)"""
