@@ -7,6 +7,7 @@ import pytest
 from vitalscope.plans import audits as A
 from vitalscope.plans import audits_sql as AS
 from vitalscope.plans import diagnostics as D
+from vitalscope.plans import diagnostics_sql as DS
 from vitalscope.plans import extraction as X
 from vitalscope.plans import extraction_sql as XS
 from vitalscope.plans import features as Fe
@@ -64,6 +65,10 @@ CASES = {
     "ts_mad": (Fe.run_ts_mad, FS.TS_MAD_SQL),
     "ts_trend_tau": (Fe.run_ts_trend_tau, FS.TS_TREND_TAU_SQL),
     "ts_sampen": (Fe.run_ts_sampen, FS.TS_SAMPEN_SQL),
+    "oof_join": (D.run_oof_join, DS.OOF_JOIN_SQL),
+    "normalised_importance": (D.run_normalised_importance, DS.NORMALISED_IMPORTANCE_SQL),
+    "avg_importance": (D.run_avg_importance, DS.AVG_IMPORTANCE_SQL),
+    "select_by_importance": (D.run_select_by_importance, DS.SELECT_BY_IMPORTANCE_SQL),
     "successive_diff": (Fe.run_successive_diff, FS.SUCCESSIVE_DIFF_SQL),
     "binned_stats": (Fe.run_binned_stats, FS.BINNED_STATS_SQL),
     "feature_table_profile": (Fe.run_feature_table_profile, FS.FEATURE_TABLE_PROFILE_SQL),

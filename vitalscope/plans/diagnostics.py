@@ -79,8 +79,10 @@ def representative_cases(oof: DataFrame, errors: DataFrame, t: float = THRESHOLD
         F.col("_sign") * (F.col("value") - F.col("_mu")) / F.col("_sd"))
     scores = (long.join(F.broadcast(stats), "feature", "inner").groupBy(*KEY).agg(F.sum(part).alias("score")))
     scores = fn.select(*KEY).join(scores, KEY, "left").select(*KEY, F.coalesce("score", F.lit(0.0)).alias("score"))
+    # Distributed top-k (each task keeps k rows); only those k rows are ranked.
+    top = scores.orderBy(F.desc("score"), *KEY).limit(k)
     w = Window.orderBy(F.desc("score"), *KEY)
-    return scores.select(*KEY, "score", F.row_number().over(w).cast("int").alias("rank")).filter(F.col("rank") <= k)
+    return top.select(*KEY, "score", F.row_number().over(w).cast("int").alias("rank"))
 
 
 def fold_importance(matrix: DataFrame, features: Sequence[str] = VARIABLES, k: int = N_FOLDS) -> DataFrame:
