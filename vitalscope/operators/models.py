@@ -9,6 +9,7 @@ projection, fold by fold.
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ from . import rankstats as R
 
 KEYS = ["subject_id", "hadm_id"]
 SEED = 42
+PARTITION_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,23 @@ CONFIG_A = BoostedConfig()
 CONFIG_B = BoostedConfig(min_instances_per_node=20)
 
 
+def _class_counts(df: DataFrame, label: str = "y") -> tuple[int, int]:
+    c = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
+    return int(c["p"]), int(c["n"])
+
+
 def class_weight(df: DataFrame, label: str = "y") -> float:
     """Weight of a positive row: negatives per positive (at least one positive assumed)."""
-    c = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
-    return float(c["n"]) / max(int(c["p"]), 1)
+    n_pos, n_neg = _class_counts(df, label)
+    return float(n_neg) / max(n_pos, 1)
+
+
+def sized(df: DataFrame, rows: int, width: int) -> DataFrame:
+    """``df`` in about PARTITION_BYTES per partition: a model matrix has one row per
+    admission, far fewer than the shuffle that produced it, and every tree level
+    is a job over all partitions."""
+    want = max(1, math.ceil(rows * (8 * width + 64) / PARTITION_BYTES))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
 
 
 def median_fill(train: DataFrame, other: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -81,9 +96,10 @@ def _gbt(cfg: BoostedConfig, weight_col: str | None, validation_col: str | None,
 def fit_boosted(train: DataFrame, features: Sequence[str], cfg: BoostedConfig = CONFIG_A,
                 validation_col: str | None = None, seed: int = SEED):
     """Fit a class-weighted boosted-tree model on ``train`` (label ``y``), optional early stopping."""
-    w = class_weight(train) * cfg.pos_weight_multiplier
+    n_pos, n_neg = _class_counts(train)
+    w = float(n_neg) / max(n_pos, 1) * cfg.pos_weight_multiplier
     data = train.withColumn("_w", F.when(F.col("y") == 1, F.lit(w)).otherwise(F.lit(1.0)))
-    data = data.withColumn("y", F.col("y").cast("double"))
+    data = sized(data.withColumn("y", F.col("y").cast("double")), n_pos + n_neg, len(features))
     return _gbt(cfg, "_w", validation_col, seed).fit(_assemble(data, features))
 
 
