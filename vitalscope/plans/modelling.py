@@ -20,12 +20,13 @@ from ..operators import rankstats as R
 from ..operators.folds import group_kfold
 from ..operators.impute import mice
 from ..operators.resample import smote
+from ..session import run_dir
 from ..sources.sinks import write_table
 from ..sources.tables import KEY, Tables
 from .diagnostics import select_by_importance
 from .extraction import lookback_measurements
 from .features import binned_stats, entity_features, wide_derived
-from .scoring import TARGET_RECALL, _choices, _curve_with_fbeta, cv_summary
+from .scoring import TARGET_RECALL, _choices, _curve_with_fbeta, blend_weight_search, cv_summary
 
 N_FOLDS = 5
 SELECTION_FOLDS = 3
@@ -284,8 +285,12 @@ def train_evaluate(tables: Tables, out_dir: str | None = None) -> DataFrame:
                              min_instances_per_node=best["min_instances"],
                              pos_weight_multiplier=best["pos_weight_multiplier"])
     oof = ML.oof_predict(rows, kept, {"a": tuned, "b": ML.CONFIG_B}, N_FOLDS).cache()
-    oof = oof.withColumn("p_vote", (F.col("p_a") + F.col("p_b")) / 2)
-    long = oof.unpivot([*KEY, "y", "fold"], ["p_a", "p_b", "p_vote"], "model", "score")
+    # Blend weight of the two scores by out-of-fold AUROC (first best on the 0.01 grid).
+    weights = blend_weight_search(oof, "p_a", "p_b").cache()
+    w = float(weights.filter("best").first()["w"])
+    oof = oof.withColumn("p_vote", (F.col("p_a") + F.col("p_b")) / 2) \
+             .withColumn("p_blend", F.lit(w) * F.col("p_a") + F.lit(1.0 - w) * F.col("p_b"))
+    long = oof.unpivot([*KEY, "y", "fold"], ["p_a", "p_b", "p_vote", "p_blend"], "model", "score")
     cum = R.ranked(long, "score", "y", ["model", "fold"])
     a = R.auroc(cum, ["model", "fold"]).select("model", "fold", F.lit("auroc").alias("metric"),
                                                F.col("auroc").alias("value"))
@@ -293,12 +298,15 @@ def train_evaluate(tables: Tables, out_dir: str | None = None) -> DataFrame:
                                                        F.col("avg_precision").alias("value"))
     detail = a.unionByName(p)
     summary = cv_summary(detail)
-    if out_dir:
-        write_table(oof, f"{out_dir}/oof_scores")
-        write_table(detail, f"{out_dir}/cv_detail")
-        write_table(summary, f"{out_dir}/cv_summary")
-        write_table(search, f"{out_dir}/search_trials")
-    return summary
+    if not out_dir:
+        return summary
+    selected = rows.sparkSession.createDataFrame([(f,) for f in kept], "feature string")
+    write_table(selected, f"{out_dir}/selected_features")
+    write_table(search, f"{out_dir}/search_trials")
+    write_table(weights, f"{out_dir}/blend_weights")
+    write_table(oof, f"{out_dir}/oof_scores")
+    write_table(detail, f"{out_dir}/cv_detail")
+    return rows.sparkSession.read.parquet(write_table(summary, f"{out_dir}/cv_summary"))
 
 
 # --- (spark, folder) entry points --------------------------------------------
@@ -387,4 +395,5 @@ def run_preprocess_features(spark, root):
 
 
 def run_train_evaluate(spark, root):
-    return train_evaluate(Tables(spark, root))
+    """Writes its tables under a new folder of the shared folder; returns the fold summary."""
+    return train_evaluate(Tables(spark, root), run_dir(spark, "train_evaluate"))
