@@ -65,6 +65,7 @@ CASES = {
     "ts_mad": (Fe.run_ts_mad, FS.TS_MAD_SQL),
     "ts_trend_tau": (Fe.run_ts_trend_tau, FS.TS_TREND_TAU_SQL),
     "ts_sampen": (Fe.run_ts_sampen, FS.TS_SAMPEN_SQL),
+    "ts_windows": (Fe.run_ts_windows, FS.TS_WINDOWS_SQL),
     "oof_join": (D.run_oof_join, DS.OOF_JOIN_SQL),
     "normalised_importance": (D.run_normalised_importance, DS.NORMALISED_IMPORTANCE_SQL),
     "avg_importance": (D.run_avg_importance, DS.AVG_IMPORTANCE_SQL),

@@ -176,3 +176,21 @@ SELECT s.subject_id, s.hadm_id, s.var_name, s.n,
        CASE WHEN s.n < 10 OR s.flat OR ph.phi2 = 0 OR ph.phi3 = 0 THEN 0.0
             ELSE -ln(ph.phi3 / ph.phi2) END AS sampen
 FROM ser s LEFT JOIN ph USING (subject_id, hadm_id, var_name)"""
+
+# Cumulative lookback windows: 'all' keeps the whole three hours, 'wN' the rows
+# charted at most N minutes before the reference time; each point joins every
+# window that contains it, then the moments are taken per window and series.
+TS_WINDOWS_SQL = f"""WITH {SERIES_CTE},
+wins AS (SELECT * FROM (VALUES ('all', NULL), ('w30', 30), ('w60', 60), ('w120', 120)) t(win, lim)),
+wp AS (SELECT p.subject_id, p.hadm_id, w.win, p.var_name, p.minutes_before_ref, p.x
+       FROM pts p JOIN wins w ON w.lim IS NULL OR p.minutes_before_ref <= w.lim),
+wm AS (SELECT *, avg(x) OVER g AS mu, count(*) OVER g AS n, median(x) OVER g AS med,
+              x - lag(x) OVER (PARTITION BY subject_id, hadm_id, win, var_name
+                               ORDER BY minutes_before_ref DESC) AS dx
+       FROM wp WINDOW g AS (PARTITION BY subject_id, hadm_id, win, var_name))
+SELECT subject_id, hadm_id, win AS "window", var_name, max(n) AS n,
+       CASE WHEN min(x) <> max(x) THEN avg(pow(x - mu, 3)) / pow(avg(pow(x - mu, 2)), 1.5) END AS skew,
+       CASE WHEN min(x) <> max(x) THEN avg(pow(x - mu, 4)) / pow(avg(pow(x - mu, 2)), 2) - 3 END AS kurt,
+       sqrt(avg(dx * dx)) AS rmssd,
+       median(abs(x - med)) AS mad
+FROM wm GROUP BY subject_id, hadm_id, win, var_name HAVING count(*) >= 3"""
