@@ -79,6 +79,9 @@ CASES = {
     "topk_missing": (Q.run_topk_missing, FS.TOPK_MISSING_SQL),
     "missing_exceeding": (Q.run_missing_exceeding, FS.MISSING_EXCEEDING_SQL),
     "removal_priority": (Q.run_removal_priority, FS.REMOVAL_PRIORITY_SQL),
+    "greedy_removal": (Q.run_greedy_removal, FS.GREEDY_REMOVAL_SQL),
+    "usable_features": (Q.run_usable_features, FS.USABLE_FEATURES_SQL),
+    "preprocess_report": (Q.run_preprocess_report, FS.PREPROCESS_REPORT_SQL),
     "simple_impute_scale": (D.run_simple_impute_scale, FS.SIMPLE_IMPUTE_SCALE_SQL),
     "admissions_validate": (A.run_admissions_validate, AS.ADMISSIONS_VALIDATE_SQL),
     "lab_result_dedup": (A.run_lab_result_dedup, AS.LAB_RESULT_DEDUP_SQL),
@@ -109,3 +112,11 @@ def test_matches_reference_sql(name, spark, folder, con):
     run, sql = CASES[name]
     assert_same(run(spark, folder), con, sql)
 
+
+
+# The smaller tables hold fewer controls than the removal floor, so the
+# removal loop itself only runs on the larger tables.
+@pytest.mark.parametrize("name", ["greedy_removal", "usable_features", "preprocess_report"])
+def test_removal_loop_matches_reference_sql(name, spark, data_dir):
+    run, sql = CASES[name]
+    assert_same(run(spark, f"{data_dir}/sf0.1"), duck(f"{data_dir}/sf0.1"), sql)

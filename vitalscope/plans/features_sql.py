@@ -194,3 +194,54 @@ SELECT subject_id, hadm_id, win AS "window", var_name, max(n) AS n,
        sqrt(avg(dx * dx)) AS rmssd,
        median(abs(x - med)) AS mad
 FROM wm GROUP BY subject_id, hadm_id, win, var_name HAVING count(*) >= 3"""
+
+# Greedy control removal as a recursive query: each step carries the remaining
+# controls, scores them against the features over 50 % missing among them, and
+# drops the min(100, controls - 100) highest scores (smaller keys first on ties);
+# the state of the last step is what remains.
+_FLAGS = ", ".join(f'CAST("{v}" IS NULL AS INTEGER) AS "n_{v}"' for v in VARIABLES)
+_FLAG_COLS = ", ".join(f'"n_{v}"' for v in VARIABLES)
+_PCTS = ", ".join(f'100.0 * avg("n_{v}") OVER () AS "p_{v}"' for v in VARIABLES)
+_SCORE = " + ".join(f'CASE WHEN "p_{v}" > 50.0 THEN "n_{v}" * ("p_{v}" - 50.0) ELSE 0.0 END' for v in VARIABLES)
+_ANY_EXCESS = " OR ".join(f'"p_{v}" > 50.0' for v in VARIABLES)
+
+GREEDY_CTE = MATRIX_CTE + f""",
+steps(it, subject_id, hadm_id, {_FLAG_COLS}) AS (
+  SELECT 0, subject_id, hadm_id, {_FLAGS} FROM matrix WHERE label <> 1
+  UNION ALL
+  SELECT it + 1, subject_id, hadm_id, {_FLAG_COLS}
+  FROM (SELECT *, row_number() OVER (ORDER BY score DESC, subject_id, hadm_id) AS r
+        FROM (SELECT *, {_SCORE} AS score, count(*) OVER () AS nc,
+                     bool_or({_ANY_EXCESS}) OVER () AS excess
+              FROM (SELECT *, {_PCTS} FROM steps)))
+  WHERE excess AND nc > 100 AND r > least(100, nc - 100)),
+last_step AS (SELECT subject_id, hadm_id FROM steps WHERE it = (SELECT max(it) FROM steps)),
+after AS (SELECT * FROM matrix WHERE label = 1
+          UNION ALL
+          SELECT m.* FROM matrix m JOIN last_step USING (subject_id, hadm_id) WHERE m.label <> 1)"""
+
+GREEDY_REMOVAL_SQL = f"WITH RECURSIVE {GREEDY_CTE} SELECT * FROM after"
+
+USABLE_CTE = GREEDY_CTE + f""",
+ag AS (SELECT CASE WHEN label = 1 THEN 'experimental' ELSE 'control' END AS grp, * FROM after),
+an AS (UNPIVOT (SELECT grp, {", ".join(f'CAST("{v}" IS NULL AS INTEGER) AS "{v}"' for v in VARIABLES)} FROM ag)
+       ON {_VARS} INTO NAME feature VALUE is_null),
+ar AS (SELECT grp, feature, 100.0 * sum(is_null) / count(*) AS pct FROM an GROUP BY grp, feature),
+feats AS (SELECT unnest([{", ".join(f"'{v}'" for v in VARIABLES)}]) AS feature),
+usable AS (
+  SELECT f.feature, c.pct AS control_pct, e.pct AS experimental_pct,
+         coalesce(c.pct <= 50.0, true) AND coalesce(e.pct <= 85.0, true) AS usable
+  FROM feats f LEFT JOIN ar c ON c.feature = f.feature AND c.grp = 'control'
+               LEFT JOIN ar e ON e.feature = f.feature AND e.grp = 'experimental')"""
+
+USABLE_FEATURES_SQL = f"WITH RECURSIVE {USABLE_CTE} SELECT * FROM usable"
+
+PREPROCESS_REPORT_SQL = f"""WITH RECURSIVE {USABLE_CTE},
+init AS (SELECT CASE WHEN label = 1 THEN 'experimental' ELSE 'control' END AS grp, count(*) AS initial
+         FROM matrix GROUP BY 1),
+fin AS (SELECT grp, count(*) AS final FROM ag GROUP BY grp),
+res AS (SELECT ar.grp, avg(ar.pct) AS mean_missing_pct
+        FROM ar JOIN usable u ON u.feature = ar.feature AND u.usable GROUP BY ar.grp)
+SELECT i.grp AS "group", i.initial, coalesce(f.final, 0) AS final,
+       i.initial - coalesce(f.final, 0) AS removed, r.mean_missing_pct
+FROM init i LEFT JOIN fin f USING (grp) LEFT JOIN res r USING (grp)"""
