@@ -135,9 +135,9 @@ def select_rfe(rows: DataFrame, features: Sequence[str], step: int = 5,
         drop = {r["feature"] for r in imp}
         current = [f for f in current if f not in drop]
     df = spark.createDataFrame(history, "step int, n_features int, features string, cv_ap double")
-    top = df.agg(F.max("cv_ap").alias("_m"))
+    # One row per elimination step: a bounded table, so a global ranking is cheap.
     w = Window.orderBy(F.desc("cv_ap"), "n_features")
-    ranked = df.crossJoin(top).withColumn("_r", F.row_number().over(w))
+    ranked = df.withColumn("_r", F.row_number().over(w))
     return ranked.select("step", "n_features", "features", "cv_ap", (F.col("_r") == 1).alias("best"))
 
 
