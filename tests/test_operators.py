@@ -219,6 +219,28 @@ def test_greedy_removal_matches_row_loop_beyond_64_features(spark):
     assert got == _greedy_bruteforce(rows, feats, 40, 7, 50.0)
 
 
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 6])
+def test_greedy_removal_splits_a_hot_pattern_by_key_ranges(spark, rows_per_task):
+    # Made-up rows: three features, so null patterns repeat and one pattern holds
+    # most controls; weak labels count as controls; subjects hold several rows.
+    rng = np.random.default_rng(11)
+    feats = ["a", "b", "c"]
+    rows = []
+    for k in range(150):
+        label = 1 if k % 10 == 0 else (-1 if k % 10 == 1 else 0)
+        hot = k % 4 != 0
+        vals = [None, None, 1.0] if hot else [None if rng.random() < 0.5 else 2.0 for _ in feats]
+        rows.append({"subject_id": (k * 7) % 50, "hadm_id": k, "label": label, **dict(zip(feats, vals))})
+    df = spark.createDataFrame([tuple(r[c] for c in ["subject_id", "hadm_id", "label", *feats]) for r in rows],
+                               "subject_id long, hadm_id long, label int, a double, b double, c double")
+    out = M.greedy_removal(df, feats, 30, 11, 50.0, rows_per_task=rows_per_task)
+    got = {(r["subject_id"], r["hadm_id"]) for r in out.collect()}
+    want = _greedy_bruteforce(rows, feats, 30, 11, 50.0)
+    assert got == want
+    assert out.count() == len(want) and out.columns == df.columns
+
+
 # --- chained-equation imputation ----------------------------------------------
 def _mice_bruteforce(x, rounds, floor):
     """Deterministic chained equations: every target refit each round on its observed

@@ -6,11 +6,13 @@ removal loop never iterates over rows: controls are compressed to their
 null patterns (at most 2^p distinct bitmasks for p features), the loop runs
 on the pattern counts, and the final selection removes, per pattern, the
 rows with the smallest keys — the same rows a row-by-row loop with key
-tie-breaks removes.
+tie-breaks removes.  Ranks within a pattern are taken over subject ranges,
+so a pattern holding most controls is still spread over many tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -25,6 +27,8 @@ MIN_CONTROLS = 100
 REMOVAL_BATCH = 100
 # Above this many distinct null patterns the compression stops paying off.
 MAX_PATTERNS = 1 << 16
+# Controls ranked by one window task when ordering rows within a null pattern.
+ROWS_PER_RANK_TASK = 1_000_000
 
 
 def group_of(label: str = "label") -> Column:
@@ -135,37 +139,75 @@ def _plan_removals(counts: dict[int, int], n_features: int, min_controls: int, b
     return dict(removed)
 
 
+def _rank_in_pattern(narrow: DataFrame, n: int, rows_per_task: int) -> DataFrame:
+    """Rank (1 = smallest key) of each control within its null pattern.
+
+    One pattern may hold most controls, so a pattern is not one window task:
+    controls are cut into subject ranges of about ``rows_per_task`` rows
+    (approximate quantiles of ``subject_id``; ranges preserve key order), each
+    (pattern, range) is ranked locally and offset by the pattern's rows in
+    earlier ranges, read from the small per-(pattern, range) count table.
+    """
+    first = KEY[0]
+    if n <= rows_per_task:
+        bucket = F.lit(0)
+    else:
+        k = math.ceil(n / rows_per_task)
+        cuts = sorted(set(narrow.approxQuantile(first, [i / k for i in range(1, k)], 1.0 / (4 * k))))
+        arr = F.array(*[F.lit(float(c)) for c in cuts])
+        bucket = F.size(F.filter(arr, lambda c: c < F.col(first).cast("double")))
+    b = narrow.withColumn("_b", bucket)
+    earlier = Window.partitionBy("_pat").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (b.groupBy("_pat", "_b").agg(F.count(F.lit(1)).alias("_c"))
+               .select("_pat", "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off")))
+    local = Window.partitionBy("_pat", "_b").orderBy(*KEY)
+    return (b.join(offsets, ["_pat", "_b"], "inner")
+            .select(*KEY, "_pat", (F.col("_off") + F.row_number().over(local)).alias("_prank")))
+
+
 def greedy_removal(matrix: DataFrame, features: Sequence[str], min_controls: int = MIN_CONTROLS,
-                   batch: int = REMOVAL_BATCH, threshold: float = CONTROL_THRESHOLD) -> DataFrame:
+                   batch: int = REMOVAL_BATCH, threshold: float = CONTROL_THRESHOLD,
+                   rows_per_task: int = ROWS_PER_RANK_TASK) -> DataFrame:
     """Remove the worst controls in batches until no feature exceeds ``threshold`` % missing in controls.
 
     Ties in the score remove smaller ``(subject_id, hadm_id)`` first.  Cases are untouched.
+    Keys are unique.  The loop reads a cached narrow (key, pattern, rank) table; the result
+    is one pass over ``matrix`` joined with per-pattern cut keys (at most ``MAX_PATTERNS`` rows).
     """
     spark = matrix.sparkSession
     cols = matrix.columns
-    controls = matrix.filter(F.col("label") != 1).withColumn("_pat", null_pattern(features))
-    w = Window.partitionBy("_pat").orderBy(*KEY)
-    ranked = controls.withColumn("_prank", F.row_number().over(w))
+    narrow = matrix.filter(F.col("label") != 1).select(*KEY, null_pattern(features).alias("_pat")).cache()
     # Pattern counts are bounded by MAX_PATTERNS, not by rows; the driver holds only them.
-    pattern_counts = controls.groupBy("_pat").count().limit(MAX_PATTERNS + 1).collect()
+    pattern_counts = narrow.groupBy("_pat").count().limit(MAX_PATTERNS + 1).collect()
     if len(pattern_counts) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} distinct null patterns; reduce the feature set before removal")
     text = {int(r["_pat"], 2) if r["_pat"] else 0: r["_pat"] for r in pattern_counts}
     counts = {int(r["_pat"], 2) if r["_pat"] else 0: r["count"] for r in pattern_counts}
+    ranked = _rank_in_pattern(narrow, sum(counts.values()), rows_per_task).cache()
 
     def split_ties(pats: list[int], removed: dict[int, int], budget: int) -> dict[int, int]:
-        # The k smallest keys among the remaining rows of tied patterns.
+        # The budget (at most one batch) smallest keys among the remaining rows of tied patterns.
         done = spark.createDataFrame([(text[p], removed.get(p, 0)) for p in pats], "_pat string, _done long")
         cand = (ranked.join(F.broadcast(done), "_pat", "inner").filter(F.col("_prank") > F.col("_done"))
                 .orderBy(*KEY).limit(budget).groupBy("_pat").count().collect())
         return {int(r["_pat"], 2) if r["_pat"] else 0: r["count"] for r in cand}
 
     removed = _plan_removals(counts, len(features), min_controls, batch, threshold, split_ties)
-    cut = [(text[p], k) for p, k in removed.items() if k > 0] or [("", 0)]
-    cut_df = spark.createDataFrame(cut, "_pat string, _cut long")
-    kept = (ranked.join(F.broadcast(cut_df), "_pat", "left")
-            .filter(F.col("_prank") > F.coalesce(F.col("_cut"), F.lit(0))).select(*cols))
-    return matrix.filter(F.col("label") == 1).unionByName(kept)
+    # Per cut pattern: all rows go, or the rows up to the key of rank k.
+    whole = [(text[p], True, None, None) for p, k in removed.items() if k >= counts[p]]
+    part = [(text[p], k) for p, k in removed.items() if 0 < k < counts[p]]
+    last = []
+    if part:
+        want = spark.createDataFrame(part, "_pat string, _k long")
+        last = [(r["_pat"], False, r[KEY[0]], r[KEY[1]]) for r in
+                ranked.join(F.broadcast(want), "_pat", "inner").filter(F.col("_prank") == F.col("_k"))
+                .select("_pat", *KEY).collect()]
+    cut = spark.createDataFrame(whole + last, "_pat string, _all boolean, _s0 long, _s1 long")
+    s0, s1 = F.col(KEY[0]), F.col(KEY[1])
+    after_cut = (s0 > F.col("_s0")) | ((s0 == F.col("_s0")) & (s1 > F.col("_s1")))
+    keep = (F.col("label") == 1) | F.col("_all").isNull() | (~F.col("_all") & after_cut)
+    return (matrix.withColumn("_pat", null_pattern(features))
+            .join(F.broadcast(cut), "_pat", "left").filter(keep).select(*cols))
 
 
 def usable_features(after: DataFrame, features: Sequence[str], control_threshold: float = CONTROL_THRESHOLD,
