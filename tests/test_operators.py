@@ -241,6 +241,39 @@ def test_greedy_removal_splits_a_hot_pattern_by_key_ranges(spark, rows_per_task)
     assert out.count() == len(want) and out.columns == df.columns
 
 
+
+def test_missing_treated_drops_weak_labels_removes_controls_and_filters_features(spark):
+    from vitalscope.plans.modelling import missing_treated
+    # Made-up rows: 120 controls, 20 cases, 20 weak labels; b and d are mostly
+    # missing among controls, c among cases.
+    rng = np.random.default_rng(5)
+    feats = ["a", "b", "c", "d"]
+    rows = []
+    for k in range(160):
+        label = 1 if k % 8 == 0 else (-1 if k % 8 == 1 else 0)
+        probs = {"a": 0.1, "b": 0.7, "c": 0.95 if label == 1 else 0.2, "d": 0.6}
+        vals = [None if rng.random() < probs[f] else float(k) for f in feats]
+        rows.append({"subject_id": k // 3, "hadm_id": k, "label": label, **dict(zip(feats, vals))})
+    df = spark.createDataFrame([tuple(r[c] for c in ["subject_id", "hadm_id", "label", *feats]) for r in rows],
+                               "subject_id long, hadm_id long, label int, a double, b double, c double, d double")
+    treated, usable = missing_treated(df, feats)
+    labelled = [r for r in rows if r["label"] != -1]
+    keep = _greedy_bruteforce(labelled, feats, 100, 100, 50.0)
+    kept = [r for r in labelled if (r["subject_id"], r["hadm_id"]) in keep]
+
+    def pct(cases: bool, f: str):
+        group = [r for r in kept if (r["label"] == 1) == cases]
+        return 100.0 * sum(r[f] is None for r in group) / len(group) if group else None
+
+    want = {f for f in feats if (pct(False, f) is None or pct(False, f) <= 50.0)
+            and (pct(True, f) is None or pct(True, f) <= 85.0)}
+    assert len(keep) < len(labelled)
+    assert set(usable) == want
+    assert sorted(treated.columns) == sorted(["subject_id", "hadm_id", "label", *want])
+    got = {(r["subject_id"], r["hadm_id"]) for r in treated.collect()}
+    assert got == keep
+
+
 # --- chained-equation imputation ----------------------------------------------
 def _mice_bruteforce(x, rounds, floor):
     """Deterministic chained equations: every target refit each round on its observed

@@ -247,9 +247,11 @@ def engineered_features(tables: Tables) -> tuple[DataFrame, list[str]]:
 
 def missing_treated(matrix: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Drop weak labels, greedily remove controls, keep features within both missing-rate limits."""
-    labelled = matrix.filter(F.col("label") != -1)
+    # The removal reads its input twice (ranks, then the kept rows): hold it until the kept rows are cached.
+    labelled = matrix.filter(F.col("label") != -1).cache()
     after = M.greedy_removal(labelled, features).cache()
     usable = [r["feature"] for r in M.usable_features(after, features).filter("usable").collect()]
+    labelled.unpersist()
     return after.select(*KEY, "label", *usable), usable
 
 
