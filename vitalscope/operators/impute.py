@@ -7,8 +7,9 @@ A round is two distributed steps and one small driver step:
 1. ``mapInPandas`` builds, per partition, the Gram matrices ``sum z z'`` of
    ``z = (1, x_1..x_p)`` over the rows where a target was observed.  Targets
    whose observed rows are the same set (all statistics of one series, say)
-   share one matrix, so the partial result is runs x mask-groups x (p+1)^2
-   numbers however many rows the partition holds; the partials are summed
+   share one matrix, so the partial result is runs x mask-groups x
+   (p+1)(p+2)/2 numbers (upper triangles) however many rows the partition
+   holds; the partials are summed
    by a grouped vector aggregation.
 2. The driver solves the (p+1)x(p+1) ridge systems: its memory grows with
    the feature count, never with the rows.
@@ -17,8 +18,9 @@ A round is two distributed steps and one small driver step:
    seeded from the row key, so the result does not depend on partitioning.
 
 Rounds update all targets from the previous round's values (Jacobi order).
-Each round's table is cached for the next; lineage is cut with a reliable
-``checkpoint()`` every few rounds.
+Each round's table is cached for the next and the one before it is released
+only after the next Gram job has filled that cache; lineage is cut with a
+reliable ``checkpoint()`` every few rounds.
 """
 
 from __future__ import annotations
@@ -77,7 +79,10 @@ def _mask_groups(df: DataFrame, keys: Sequence[str], feats: Sequence[str], targe
 
 
 def _gram_partials(p: int, runs: int, reps: list[int]):
-    """Per-partition Gram sums, one row per (run, mask group)."""
+    """Per-partition Gram sums, one row per (run, mask group); the matrices are
+    symmetric, so only the upper triangle is sent."""
+    upper = np.triu_indices(p + 1)
+
     def fn(batches):
         acc = np.zeros((runs, len(reps), p + 1, p + 1))
         for pdf in batches:
@@ -93,10 +98,17 @@ def _gram_partials(p: int, runs: int, reps: list[int]):
                     acc[r, g] += zm.T @ zm
         yield pd.DataFrame({"run": np.repeat(np.arange(runs), len(reps)).astype(np.int32),
                             "grp": np.tile(np.arange(len(reps)), runs).astype(np.int32),
-                            "gram": [acc[r, g].ravel() for r in range(runs) for g in range(len(reps))]})
+                            "gram": [acc[r, g][upper] for r in range(runs) for g in range(len(reps))]})
     return fn
 
 
+def _symmetric(upper: np.ndarray, k: int) -> np.ndarray:
+    """The k x k symmetric matrix whose upper triangle (row-major) is ``upper``."""
+    m = np.zeros((k, k))
+    m[np.triu_indices(k)] = upper
+    return m + np.triu(m, 1).T
+
+
 def _solve(grams: dict[tuple[int, int], np.ndarray], groups: list[list[int]], p: int, runs: int):
     """Coefficient matrices W[run] ((p+1) x p, identity for non-targets) and noise scales."""
     w = np.zeros((runs, p + 1, p))
@@ -189,18 +201,21 @@ def mice(df: DataFrame, keys: Sequence[str], features: Sequence[str], n_imputati
     cur = (cur.coalesce(want) if want < have else cur).cache()
     gram_schema = StructType([StructField("run", IntegerType()), StructField("grp", IntegerType()),
                               StructField("gram", ArrayType(DoubleType()))])
+    prev = None
     for it in range(max_iter):
         partial = cur.select("_o", "_x").mapInPandas(_gram_partials(p, runs, reps), gram_schema)
         summed = (partial.groupBy("run", "grp").agg(Summarizer.sum(array_to_vector("gram")).alias("g"))
                   .select("run", "grp", vector_to_array("g").alias("g")).collect())
-        grams = {(r["run"], r["grp"]): np.array(r["g"]).reshape(p + 1, p + 1) for r in summed}
+        grams = {(r["run"], r["grp"]): _symmetric(np.array(r["g"]), p + 1) for r in summed}
+        if prev is not None:
+            # The Gram job has just cached every block of ``cur``; its parent can go.
+            prev.unpersist()
         w, sigma = _solve(grams, groups, p, runs)
         nxt = cur.mapInPandas(_update(p, runs, w, sigma, targets, floor, noise, seed, it), cur.schema)
         # Each round reads the previous one once; a lost cached block is recomputed
         # from the last reliable checkpoint, at most CHECKPOINT_EVERY rounds back.
         nxt = nxt.checkpoint() if (it + 1) % CHECKPOINT_EVERY == 0 else nxt.cache()
-        cur.unpersist()
-        cur = nxt
+        prev, cur = cur, nxt
     # Observed cells never change, so complete columns come back as they went in (as double).
     avg = [sum((F.col("_x")[r * p + i] for r in range(runs)), F.lit(0.0)) / F.lit(float(runs)) for i in range(p)]
     outs = {f: avg[i].alias(f) for i, f in enumerate(feats)}

@@ -91,8 +91,12 @@ def removal_priority(matrix: DataFrame, features: Sequence[str], threshold: floa
 
 def null_pattern(features: Sequence[str]) -> Column:
     """Null bitmask as a '0'/'1' string, feature 0 last (so ``int(s, 2)`` has bit i for feature i)."""
-    bits = [F.when(F.col(f).isNull(), F.lit("1")).otherwise(F.lit("0")) for f in reversed(list(features))]
-    return F.concat(*bits) if bits else F.lit("")
+    if not features:
+        return F.lit("")
+    # One array of null flags and one transform compile far smaller than a
+    # concat of one branch per feature (hundreds of engineered columns).
+    flags = F.array(*[F.col(f).isNull() for f in reversed(list(features))])
+    return F.concat_ws("", F.transform(flags, lambda b: F.when(b, F.lit("1")).otherwise(F.lit("0"))))
 
 
 def _plan_removals(counts: dict[int, int], n_features: int, min_controls: int, batch: int,
