@@ -10,6 +10,8 @@ use what remains.  Examples are cut where a limit is reached.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,28 +25,53 @@ END_ID = 1
 POOL, REMEMBERED = 64, 1_500_000
 
 
+#: Words of plain Latin letters, perhaps with commas or full stops after them.
+_PLAIN = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([.,]*)")
+
+
 class WordTokenizer:
-    """Ids of whole texts by a tokenizer that never joins words across spaces; repeated words are encoded once."""
+    """Ids of whole texts by a tokenizer that folds case and never joins words across spaces.
+
+    A word is encoded when it first occurs.  Plain words are cut into letters
+    and marks here, as the tokenizer would, and skip its normalising steps.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.encode, self.known = Tokenizer.from_file(path).encode_batch_fast, {"": b""}
+        self.encode, letters = Tokenizer.from_file(path).encode_batch_fast, Tokenizer.from_file(path)
+        letters.normalizer, letters.pre_tokenizer = None, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.encode_letters = letters.encode_batch_fast
+        self.words, self.parts = {"": b""}, {"": b""}
+
+    def _learn(self, known: dict[str, bytes], new: list[str], encode: callable) -> None:
+        for at in range(0, len(new), 4096):
+            part = new[at:at + 4096]
+            for w, e in zip(part, encode(part, add_special_tokens=False)):
+                known[w] = array("I", e.ids).tobytes()
+
+    def _add(self, new: set[str]) -> None:
+        plain = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w.lower()))}
+        parts = self.parts
+        self._learn(parts, list({a for a, _ in plain.values()} - parts.keys()), self.encode_letters)
+        self._learn(parts, list({b for _, b in plain.values()} - parts.keys()), self.encode)
+        for w, (a, b) in plain.items():
+            self.words[w] = parts[a] + parts[b] if b else parts[a]
+        self._learn(self.words, [w for w in new if w not in plain], self.encode)
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.words) > REMEMBERED:
+            self.words, self.parts = {"": b""}, {"": b""}
         words = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-            known[""] = b""
-        new = list({w for x in words for w in x if w not in known})
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for w, e in zip(part, self.encode(part, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join([known[w] for w in x]) for x in words]
+        found = [list(map(self.words.get, x)) for x in words]
+        missing = [i for i, x in enumerate(found) if None in x]
+        if missing:
+            self._add({w for i in missing for w, f in zip(words[i], found[i]) if f is None})
+            for i in missing:
+                found[i] = map(self.words.__getitem__, words[i])
+        return [b"".join(x) for x in found]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
