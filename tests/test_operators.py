@@ -277,7 +277,7 @@ def test_missing_treated_drops_weak_labels_removes_controls_and_filters_features
 # --- chained-equation imputation ----------------------------------------------
 def _mice_bruteforce(x, rounds, floor):
     """Deterministic chained equations: every target refit each round on its observed
-    rows from the previous round's values (ridge 1e-6 * n), missing cells replaced."""
+    rows from the previous round's values, standardised, with a ridge of one; missing cells replaced."""
     obs = ~np.isnan(x)
     cur = np.where(obs, x, np.nanmean(x, axis=0))
     p = x.shape[1]
@@ -287,10 +287,13 @@ def _mice_bruteforce(x, rounds, floor):
             if obs[:, j].all():
                 continue
             others = [k for k in range(p) if k != j]
-            z = np.hstack([np.ones((len(x), 1)), cur[:, others]])
-            zo, yo = z[obs[:, j]], cur[obs[:, j], j]
-            beta = np.linalg.lstsq(zo.T @ zo + 1e-6 * len(yo) * np.eye(p), zo.T @ yo, rcond=None)[0]
-            pred = z @ beta
+            seen = cur[obs[:, j]]
+            mean, std = seen.mean(axis=0), seen.std(axis=0)
+            z = (cur[:, others] - mean[others]) / std[others]
+            zo, yo = z[obs[:, j]], (seen[:, j] - mean[j]) / std[j]
+            # The ridge as extra rows that pull every weight to zero.
+            beta = np.linalg.lstsq(np.vstack([zo, np.sqrt(len(yo)) * np.eye(p - 1)]), np.append(yo, np.zeros(p - 1)), rcond=None)[0]
+            pred = mean[j] + std[j] * (z @ beta)
             if floor is not None:
                 pred = np.maximum(pred, floor)
             nxt[:, j] = np.where(obs[:, j], x[:, j], pred)
@@ -316,6 +319,21 @@ def test_mice_matches_bruteforce(spark):
         assert res[i] == pytest.approx(list(want[i]), abs=1e-7)
 
 
+def test_mice_stays_in_range_on_many_collinear_columns(spark):
+    """Nearly as many columns as rows, on very different scales."""
+    rng = np.random.default_rng(4)
+    n, p = 60, 48
+    x = rng.random((n, 3)) @ rng.random((3, p)) / 3 + rng.normal(scale=0.01, size=(n, p))
+    x = np.clip(x, 0, 1) * 10.0 ** (np.arange(p) % 5)
+    hidden = rng.random((n, p)) < 0.3
+    feats = [f"c{j}" for j in range(p)]
+    rows = [(i, *[None if hidden[i, j] else float(x[i, j]) for j in range(p)]) for i in range(n)]
+    df = spark.createDataFrame(rows, "hadm_id long, " + ", ".join(f"{f} double" for f in feats))
+    out = np.array([[r[f] for f in feats] for r in mice(df, ["hadm_id"], feats, n_imputations=1, noise=False).orderBy("hadm_id").collect()])
+    assert (out.max(axis=0) <= 1.2 * x.max(axis=0)).all()
+    assert np.abs((out - x)[hidden] / x.std(axis=0)[np.nonzero(hidden)[1]]).mean() < 0.6
+
+
 def test_mice_runs_average_and_respect_floor(spark):
     rows = [(i, float(i % 5) if i % 4 else None, float(i)) for i in range(40)]
     df = spark.createDataFrame(rows, "hadm_id long, a double, b double")
@@ -328,6 +346,12 @@ def test_mice_runs_average_and_respect_floor(spark):
 
 
 # --- oversampling -------------------------------------------------------------
+def test_smote_adds_all_rows_when_a_column_is_null(spark):
+    rows = [(i, int(i < 6), float(i), None) for i in range(15)]
+    out = smote(spark.createDataFrame(rows, "hadm_id long, label int, a double, b double"), "hadm_id", ["a", "b"]).collect()
+    assert sum(r["synthetic"] for r in out) == 3 and all(r["b"] is None for r in out)
+
+
 def test_smote_balances_with_points_inside_minority_hull(spark):
     rng = np.random.default_rng(5)
     pos = rng.normal(loc=5.0, size=(8, 2))

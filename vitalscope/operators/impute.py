@@ -38,7 +38,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from ..session import ensure_checkpoint_dir
 
-RIDGE = 1e-6
+RIDGE = 1.0
 CHECKPOINT_EVERY = 3
 # Working-table partitions hold about this many bytes of imputation state.
 PARTITION_BYTES = 128 << 20
@@ -123,16 +123,20 @@ def _solve(grams: dict[tuple[int, int], np.ndarray], groups: list[list[int]], p:
                 idx = [0] + [k + 1 for k in range(p) if k != j]
                 if n <= 0:
                     continue
-                xtx = gram[np.ix_(idx, idx)] + RIDGE * max(n, 1.0) * np.eye(len(idx))
-                xty = gram[idx, j + 1]
-                try:
-                    beta = np.linalg.solve(xtx, xty)
-                except np.linalg.LinAlgError:
-                    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-                rss = gram[j + 1, j + 1] - 2 * beta @ xty + beta @ gram[np.ix_(idx, idx)] @ beta
+                # On standardised columns, so that the ridge weighs all of them alike.
+                mean = gram[0, 1:] / n
+                cov = gram[1:, 1:] / n - np.outer(mean, mean)
+                scale = np.sqrt(np.maximum(np.diag(cov), 0.0))
+                scale[scale <= 1e-9 * np.maximum(np.abs(mean), 1.0)] = 1.0
+                corr = cov / np.outer(scale, scale)
+                rest = [k for k in range(p) if k != j]
+                inner = corr[np.ix_(rest, rest)]
+                beta = np.linalg.solve(inner + RIDGE * np.eye(p - 1), corr[rest, j])
+                left = corr[j, j] - 2 * beta @ corr[rest, j] + beta @ inner @ beta
+                weight = beta * scale[j] / scale[rest]
                 w[r, :, j] = 0.0
-                w[r, idx, j] = beta
-                sigma[r, j] = float(np.sqrt(max(rss, 0.0) / max(n - len(idx), 1.0)))
+                w[r, idx, j] = [mean[j] - weight @ mean[rest], *weight]
+                sigma[r, j] = scale[j] * float(np.sqrt(max(left, 0.0)))
     return w, sigma
 
 

@@ -159,7 +159,7 @@ def best_threshold(scored: DataFrame, score: str = "p", target_recall: float = T
         F.struct(F.lit(m).alias("method"), F.col(m).alias("raw_threshold")) for m in methods])).alias("s"))
     raw = F.col("s.raw_threshold")
     return stacked.select(F.col("s.method").alias("method"), raw.alias("raw_threshold"),
-                          F.least(F.greatest(raw, F.lit(lo)), F.lit(hi)).alias("threshold"))
+                          F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(lo)), F.lit(hi))).alias("threshold"))
 
 
 def brier(scored: DataFrame, score: str = "p") -> DataFrame:
@@ -197,7 +197,7 @@ def decision_curve(scored: DataFrame, score: str = "p") -> DataFrame:
     odds = t / (1 - t)
     return acc.crossJoin(F.broadcast(totals)).select(
         t.alias("t"),
-        (F.col("tp") / F.col("N") - F.col("fp") / F.col("N") * odds).alias("net_benefit"),
+        (F.try_divide("tp", "N") - F.try_divide("fp", "N") * odds).alias("net_benefit"),
         (F.col("prev") - (1 - F.col("prev")) * odds).alias("treat_all"),
         F.lit(0.0).alias("treat_none"))
 
@@ -206,8 +206,8 @@ def _structural_components(scored: DataFrame, score: str) -> DataFrame:
     """Per row: V10 (positives) or V01 (negatives) of the DeLong method for one score."""
     cum = R.ranked(scored, score, "y")
     # cum_* counts rows with score >= s, so "strictly above" = cum - at.
-    v10 = (F.col("total_neg") - F.col("cum_neg") + F.col("neg") / 2.0) / F.col("total_neg")
-    v01 = (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0) / F.col("total_pos")
+    v10 = F.try_divide(F.col("total_neg") - F.col("cum_neg") + F.col("neg") / 2.0, F.col("total_neg"))
+    v01 = F.try_divide(F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0, F.col("total_pos"))
     comp = cum.select(score, v10.alias(f"v10_{score}"), v01.alias(f"v01_{score}"))
     return comp
 
@@ -231,9 +231,9 @@ def delong(scored: DataFrame, s1: str = "p", s2: str = "p2") -> DataFrame:
         F.covar_samp(pv(f"v10_{s1}"), pv(f"v10_{s2}")).alias("s10_12"),
         F.var_samp(nv(f"v01_{s1}")).alias("s01_11"), F.var_samp(nv(f"v01_{s2}")).alias("s01_22"),
         F.covar_samp(nv(f"v01_{s1}"), nv(f"v01_{s2}")).alias("s01_12"))
-    var1 = F.col("s10_11") / F.col("n_pos") + F.col("s01_11") / F.col("n_neg")
-    var2 = F.col("s10_22") / F.col("n_pos") + F.col("s01_22") / F.col("n_neg")
-    cov = F.col("s10_12") / F.col("n_pos") + F.col("s01_12") / F.col("n_neg")
+    var1 = F.try_divide("s10_11", "n_pos") + F.try_divide("s01_11", "n_neg")
+    var2 = F.try_divide("s10_22", "n_pos") + F.try_divide("s01_22", "n_neg")
+    cov = F.try_divide("s10_12", "n_pos") + F.try_divide("s01_12", "n_neg")
     out = agg.select("auc1", "auc2", var1.alias("var1"), var2.alias("var2"), cov.alias("cov12"))
     v = F.col("var1") + F.col("var2") - 2 * F.col("cov12")
     out = out.withColumn("z", F.when(v > 0, (F.col("auc1") - F.col("auc2")) / F.sqrt(v)))
