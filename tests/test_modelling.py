@@ -44,6 +44,28 @@ def test_oof_scores_every_row_once_and_separates(rows):
     assert auc > 0.85
 
 
+def test_a_learnable_signal_gets_many_trees(rows):
+    filled, _ = ML.median_fill(rows, rows.limit(0), FEATS)
+    slow = ML.BoostedConfig(max_iter=70, max_depth=2, step_size=0.05, subsampling_rate=1.0, feature_subset="all")
+    model = ML.fit_boosted(ML.grouped_validation(filled), FEATS, slow, validation_col="_val")
+    assert model.getNumTrees > 20
+
+
+def test_stopping_point_waits_for_its_patience():
+    losses = [1.0, 0.9, 0.95, 0.8, 0.85, 0.81, 0.82, 0.1]
+    assert ML.stopping_point(losses, 3) == (4, True)
+    assert ML.stopping_point(losses, 5) == (8, False)
+    assert ML.stopping_point([0.5], 3) == (1, False)
+
+
+def test_folds_without_cases_to_learn_from_have_no_score(rows):
+    one_fold = rows.withColumn("y", F.when(F.col("fold") == 1, F.col("y")).otherwise(F.lit(0)))
+    oof = ML.oof_predict(one_fold, FEATS, {"a": ML.BoostedConfig(max_iter=2, max_depth=2)}, 5)
+    unscored = [r["fold"] for r in oof.filter("p_a is null").select("fold").distinct().collect()]
+    assert unscored == [1]
+    assert oof.count() == rows.count()
+
+
 def test_permutation_importance_ranks_the_signal_first(rows):
     filled, _ = ML.median_fill(rows, rows.limit(0), FEATS)
     model = ML.fit_boosted(filled, FEATS, SMALL)

@@ -12,10 +12,12 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,11 +29,15 @@ from . import rankstats as R
 KEYS = ["subject_id", "hadm_id"]
 SEED = 42
 PARTITION_BYTES = 128 << 20
+# Trees without a better validation loss before a fit stops.
+PATIENCE = 30
+# Fold fits submitted at once: a fit is a chain of short jobs that leaves most of a cluster idle.
+PARALLEL_FITS = 4
 
 
 @dataclass(frozen=True)
 class BoostedConfig:
-    """Boosted-tree settings; every fit early-stops on a validation slice of its training groups."""
+    """Boosted-tree settings; ``max_iter`` bounds the trees where a validation slice chooses their number."""
 
     max_iter: int = 300
     max_depth: int = 4
@@ -81,26 +87,56 @@ def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
 
 
-def _gbt(cfg: BoostedConfig, weight_col: str | None, validation_col: str | None, seed: int) -> GBTClassifier:
-    g = GBTClassifier(featuresCol="features", labelCol="y", maxIter=cfg.max_iter, maxDepth=cfg.max_depth,
-                      stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
-                      featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
-                      minInfoGain=cfg.min_info_gain, maxBins=cfg.max_bins, seed=seed)
-    if weight_col:
-        g = g.setWeightCol(weight_col)
-    if validation_col:
-        g = g.setValidationIndicatorCol(validation_col)
-    return g
+def _gbt(cfg: BoostedConfig, seed: int) -> GBTClassifier:
+    return GBTClassifier(featuresCol="features", labelCol="y", weightCol="_w", maxIter=cfg.max_iter,
+                         maxDepth=cfg.max_depth, stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
+                         featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
+                         minInfoGain=cfg.min_info_gain, maxBins=cfg.max_bins, seed=seed)
+
+
+def stopping_point(losses: Sequence[float], patience: int = PATIENCE) -> tuple[int, bool]:
+    """(trees up to the lowest loss so far, whether ``patience`` further trees brought none lower)."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
 
 
 def fit_boosted(train: DataFrame, features: Sequence[str], cfg: BoostedConfig = CONFIG_A,
                 validation_col: str | None = None, seed: int = SEED):
-    """Fit a class-weighted boosted-tree model on ``train`` (label ``y``), optional early stopping."""
+    """Fit a class-weighted boosted-tree model on ``train`` (label ``y``).
+
+    With ``validation_col`` the marked rows only choose the number of trees:
+    the count with the lowest loss on them, once PATIENCE more trees bring no
+    improvement.  Spark's own stopping rule ends at the first tree whose gain
+    is small, which at a low learning rate is the first or second.  The number
+    fitted doubles until the rule is met, so a short model stays cheap; equal
+    seeds give equal leading trees.  Without marked rows all trees are kept.
+    """
     n_pos, n_neg = _class_counts(train)
     w = float(n_neg) / max(n_pos, 1) * cfg.pos_weight_multiplier
     data = train.withColumn("_w", F.when(F.col("y") == 1, F.lit(w)).otherwise(F.lit(1.0)))
-    data = sized(data.withColumn("y", F.col("y").cast("double")), n_pos + n_neg, len(features))
-    return _gbt(cfg, "_w", validation_col, seed).fit(_assemble(data, features))
+    data = _assemble(sized(data.withColumn("y", F.col("y").cast("double")), n_pos + n_neg, len(features)), features)
+    if validation_col is None:
+        return _gbt(cfg, seed).fit(data.select("features", "y", "_w"))
+    data = data.select("features", "y", "_w", validation_col).cache()
+    learn, held_out = data.filter(~F.col(validation_col)), data.filter(F.col(validation_col))
+    try:
+        if held_out.isEmpty() or learn.isEmpty():
+            return _gbt(cfg, seed).fit(data)
+        fitted = min(2 * PATIENCE, cfg.max_iter)
+        while True:
+            model = _gbt(replace(cfg, max_iter=fitted), seed).fit(learn)
+            count, stopped = stopping_point(model.evaluateEachIteration(held_out))
+            if stopped or fitted == cfg.max_iter:
+                break
+            fitted = min(2 * fitted, cfg.max_iter)
+        return model if count == fitted else _gbt(replace(cfg, max_iter=count), seed).fit(learn)
+    finally:
+        data.unpersist()
 
 
 def score(model, df: DataFrame, features: Sequence[str], out: str = "p") -> DataFrame:
@@ -121,22 +157,24 @@ def oof_predict(rows: DataFrame, features: Sequence[str], configs: dict[str, Boo
 
     Per held-out fold: median fill fitted on the other folds, one fit per
     config with class weights, early-stopped on the next fold's groups (never
-    on the held-out rows), then the held-out rows are scored.
+    on the held-out rows), then the held-out rows are scored.  Where the other
+    folds hold no case there is no model, and the scores are null.
     """
-    parts = []
-    for f in range(k):
+    def score_fold(f: int) -> DataFrame:
         train = rows.filter(F.col("fold") != f).withColumn("_val", F.col("fold") == F.lit((f + 1) % k))
-        test = rows.filter(F.col("fold") == f)
-        train, test = median_fill(train, test, features)
-        out = test.select(*KEYS, "y", "fold")
+        out = rows.filter(F.col("fold") == f)
+        train, out = median_fill(train, out, features)
+        has_cases = not train.filter(F.col("y") == 1).isEmpty()
         for name, cfg in configs.items():
-            if train.filter(F.col("y") == 1).limit(1).count() == 0:
-                preds = test.select(*KEYS, F.lit(0.0).alias(f"p_{name}"))
+            if has_cases:
+                model = fit_boosted(train, features, cfg, validation_col="_val", seed=seed + f)
+                out = score(model, out, features, f"p_{name}")
             else:
-                preds = score(fit_boosted(train, features, cfg, validation_col="_val", seed=seed + f), test,
-                              features, f"p_{name}").select(*KEYS, f"p_{name}")
-            out = out.join(preds, KEYS, "inner")
-        parts.append(out)
+                out = out.withColumn(f"p_{name}", F.lit(None).cast("double"))
+        return out.select(*KEYS, "y", "fold", *[f"p_{name}" for name in configs])
+
+    with ThreadPool(min(PARALLEL_FITS, k)) as pool:
+        parts = pool.map(inheritable_thread_target(rows.sparkSession)(score_fold), range(k))
     res = parts[0]
     for p in parts[1:]:
         res = res.unionByName(p)
@@ -216,7 +254,11 @@ def shuffle_column(rows: DataFrame, col: str, seed: int, keys: Sequence[str] = K
 
 
 def fit_stacker(oof: DataFrame, inputs: Sequence[str], c: float = 1.0):
-    """L2 logistic regression on out-of-fold scores (C as in the usual inverse-strength form)."""
+    """L2 logistic regression on out-of-fold scores (C as in the usual inverse-strength form).
+
+    Rows without a score take no part in the fit.
+    """
+    oof = oof.dropna(subset=list(inputs))
     n = oof.count()
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=1.0 / (c * max(n, 1)),
                             elasticNetParam=0.0, standardization=False, maxIter=100)

@@ -78,7 +78,7 @@ def oof_predict(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_stacker(oof: DataFrame) -> DataFrame:
     model = ML.fit_stacker(oof, ["p_a", "p_b"])
-    return ML.score(model, oof, ["p_a", "p_b"], "p_stack").select(*KEY, "y", "fold", "p_a", "p_b", "p_stack")
+    return ML.score(model, oof.dropna(subset=["p_a", "p_b"]), ["p_a", "p_b"], "p_stack").select(*KEY, "y", "fold", "p_a", "p_b", "p_stack")
 
 
 def gain_importance(rows: DataFrame, features: Sequence[str], folds: int = N_FOLDS) -> DataFrame:
@@ -110,7 +110,7 @@ def select_cv(rows: DataFrame, features: Sequence[str], folds: int = SELECTION_F
 
 def _cv_average_precision(rows: DataFrame, features: Sequence[str], folds: int) -> float:
     sub = rows.filter(F.col("fold") < folds)
-    oof = ML.oof_predict(sub, features, {"a": ML.CONFIG_A}, folds)
+    oof = ML.oof_predict(sub, features, {"a": ML.CONFIG_A}, folds).dropna(subset=["p_a"])
     ap = R.avg_precision(R.ranked(oof, "p_a", "y", ["fold"]), ["fold"]).agg(F.avg("avg_precision")).first()[0]
     return float(ap) if ap is not None else 0.0
 
@@ -178,12 +178,13 @@ def param_search(rows: DataFrame, features: Sequence[str], trials: int = SEARCH_
     sub = rows.withColumn("fold", F.col("fold") % folds).cache()
     results = []
     for t, cfg in enumerate(ML.random_configs(trials)):
-        oof = ML.oof_predict(sub, features, {"t": cfg}, folds)
+        oof = ML.oof_predict(sub, features, {"t": cfg}, folds).dropna(subset=["p_t"]).cache()
         curve = _curve_with_fbeta(oof, "p_t")
         ch = _choices(curve, TARGET_RECALL).select(F.col("target_recall").alias("_tr"))
         sc = curve.join(F.broadcast(ch), F.col("thr") == F.col("_tr")).agg(
             F.first(F.col("rec") + 0.5 * F.col("prec")).alias("s")).first()["s"]
         au = R.auroc(R.ranked(oof, "p_t", "y")).first()["auroc"]
+        oof.unpersist()
         results.append((t, cfg.max_iter, cfg.max_depth, cfg.step_size, cfg.subsampling_rate,
                         float(cfg.feature_subset), cfg.min_instances_per_node, cfg.pos_weight_multiplier,
                         float(sc) if sc is not None else None, au))
@@ -286,7 +287,7 @@ def train_evaluate(tables: Tables, out_dir: str | None = None) -> DataFrame:
                              subsampling_rate=best["subsampling_rate"], feature_subset=f"{best['feature_subset']:.2f}",
                              min_instances_per_node=best["min_instances"],
                              pos_weight_multiplier=best["pos_weight_multiplier"])
-    oof = ML.oof_predict(rows, kept, {"a": tuned, "b": ML.CONFIG_B}, N_FOLDS).cache()
+    oof = ML.oof_predict(rows, kept, {"a": tuned, "b": ML.CONFIG_B}, N_FOLDS).dropna(subset=["p_a", "p_b"]).cache()
     # Blend weight of the two scores by out-of-fold AUROC (first best on the 0.01 grid).
     weights = blend_weight_search(oof, "p_a", "p_b").cache()
     w = float(weights.filter("best").first()["w"])
