@@ -7,7 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from vitalscope.sources.tables import CHART_COLUMNS
+from vitalscope.sources.clinical import current_orders, upsert_orders
+from vitalscope.sources.tables import CHART_COLUMNS, Tables
 from vitalscope.streaming import ingest as I
 from vitalscope.streaming import ingest_sql as IS
 
@@ -42,3 +43,52 @@ def test_ingest_restarts_without_duplicates(spark, data_dir):
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.count() > 0
     assert quarantined.filter(F.coalesce(I.valid_chart_row(), F.lit(False))).count() == 0
+
+
+def _as_folder_tables(spark, source: str, root: str, names) -> None:
+    for name in names:
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_streams_read_tables_kept_as_folders(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="folders-", dir="/tmp")
+    source = f"{data_dir}/odd"
+    names = [f[:-len(".parquet")] for f in os.listdir(source) if f.endswith(".parquet")]
+    clinical = {"chartevents", "labevents", "admissions", "procedures_icd", "procedureevents", "d_items",
+                "cohort_gold", "cohort_silver", "cohort_clean"}
+    _as_folder_tables(spark, source, f"{work}/tables", clinical & set(names))
+    chart = f"{work}/tables/chartevents.parquet"
+    con = duck(source)
+    assert_same(I.ingest_chart_stream(spark, chart, f"{work}/a", f"{work}/a/_checkpoint"), con,
+                IS.CHART_STREAM_INGEST_SQL)
+    assert_same(I.vitals_hourly_stream(spark, chart, f"{work}/b", f"{work}/b/_checkpoint"), con,
+                IS.VITALS_HOURLY_STREAM_SQL)
+    assert_same(I.lookback_stream(spark, Tables(spark, f"{work}/tables"), f"{work}/c", f"{work}/c/_checkpoint"), con,
+                IS.LOOKBACK_STREAM_SQL)
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York.
+        row = spark.sql("select timestamp_ntz'2024-03-10 02:30:15.25' as t").select(
+            I.hour_of("t").cast("string").alias("hour")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["hour"] == "2024-03-10 02:00:00"
+
+
+def test_repeated_order_merges_keep_every_order_on_a_uri_path(spark, data_dir):
+    table = "file:" + tempfile.mkdtemp(prefix="orders-", dir="/tmp") + "/orders"
+    events = spark.read.parquet(f"{data_dir}/odd/procedureevents.parquet")
+    even = events.filter(F.col("orderid") % 2 == 0)
+    rest = events.filter(F.coalesce(F.col("orderid") % 2 != 0, F.lit(True)))
+    upsert_orders(spark, even, table)
+    # A snapshot without its success marker is what a failed run leaves behind.
+    os.makedirs(f"{table.removeprefix('file:')}/version=1")
+    upsert_orders(spark, rest, table)
+    merged = upsert_orders(spark, rest, table)
+    expected = current_orders(events)
+    assert merged.count() == expected.count()
+    assert merged.exceptAll(expected).isEmpty()

@@ -31,53 +31,50 @@ def normal_upper(z: float) -> float:
     return 0.5 * math.erfc(z / _SQRT2)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < 1e-16:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    bt = math.exp(lbt)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return bt * _betacf(a, b, x) / a
-    return 1.0 - bt * _betacf(b, a, 1.0 - x) / b
+# Gauss-Legendre rule on [0, 1], shared by the Student-t integrals.
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(64)
+_NODES, _WEIGHTS = (_NODES + 1.0) / 2.0, _WEIGHTS / 2.0
+_TAIL_END = 6.5     # exp(-6.5 ** 2) is below double precision
+
+
+def _log_t_constant(df: float) -> float:
+    """log C of the Student-t density; beyond 1000 degrees by its series in 1/df, as the gammas cancel."""
+    if df > 1000:
+        return -math.log(2 * math.pi) / 2 - 1 / (4 * df) + 1 / (24 * df ** 3)
+    return math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - math.log(df * math.pi) / 2
+
+
+def student_t_two_sided_many(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """Two-sided Student-t tail probabilities; NaN where an input is NaN or ``df`` is not positive.
+
+    With the density f(s) = C (1 + s^2/df)^(-(df+1)/2), small |t| integrate f
+    over [0, |t|].  For larger |t| the tail is integrated over r, where
+    1 + s^2/df = (1 + t^2/df) exp(2 r^2/df): the integrand becomes a smooth
+    function times exp(-r^2), so relative precision holds far into the tail.
+    """
+    t, df = np.abs(np.asarray(t, dtype=float)), np.asarray(df, dtype=float)
+    out = np.where(np.isnan(t) | ~(df > 0), np.nan, 0.0)
+    use = np.isfinite(t) & (df > 0) & np.isfinite(df)
+    limit = np.isfinite(t) & np.isposinf(df)
+    out[limit] = [normal_two_sided(v) for v in t[limit]]
+    t, df = t[use, None], df[use, None]
+    log_c = np.array([_log_t_constant(v) for v in df[:, 0]])
+    s = np.minimum(t, 1.0) * _NODES
+    centre = np.minimum(t[:, 0], 1.0) * (np.exp(-(df + 1) / 2 * np.log1p(s * s / df)) @ _WEIGHTS)
+    r = _TAIL_END * _NODES
+    far = np.maximum(t, 1.0)
+    smooth = 2 * r * np.exp(-r * r) / np.sqrt(far * far - df * np.expm1(-2 * r * r / df))
+    tail = _TAIL_END * (smooth @ _WEIGHTS) * np.exp((1 - df[:, 0]) / 2 * np.log1p(far[:, 0] ** 2 / df[:, 0]))
+    out[use] = np.where(t[:, 0] <= 1.0, 1.0 - 2 * np.exp(log_c) * centre, 2 * np.exp(log_c) * tail)
+    return np.clip(out, 0.0, 1.0)
 
 
 def student_t_two_sided(t: float | None, df: float | None) -> float | None:
     """Two-sided Student-t tail probability with (possibly fractional) ``df``."""
-    if t is None or df is None or math.isnan(t) or math.isnan(df) or df <= 0:
+    if t is None or df is None:
         return None
-    if math.isinf(t):
-        return 0.0
-    return min(1.0, max(0.0, betainc(df / 2.0, 0.5, df / (df + t * t))))
+    p = float(student_t_two_sided_many(np.array([t]), np.array([df]))[0])
+    return None if math.isnan(p) else p
 
 
 # --- Shapiro-Wilk (Royston 1995, algorithm AS R94) -------------------------
@@ -161,33 +158,19 @@ def shapiro_wilk_p(values) -> float:
 
 
 # --- Kendall trend test -----------------------------------------------------
-@lru_cache(maxsize=256)
-def _inversion_counts(n: int) -> np.ndarray:
-    """Number of permutations of n items with k inversions, k = 0..n(n-1)/2."""
-    dist = np.array([1.0])
-    for j in range(2, n + 1):
-        nxt = np.zeros(dist.size + j - 1)
-        for shift in range(j):
-            nxt[shift:shift + dist.size] += dist
-        dist = nxt
-    return dist
-
-
 def kendall_exact_p(n: int, discordant: int) -> float:
-    """Two-sided exact p of Kendall's statistic without ties."""
-    total = n * (n - 1) // 2
-    c = min(discordant, total - discordant)
-    if n <= 2:
-        return 1.0
-    if 4 * c == n * (n - 1):
-        return 1.0
-    if c == 0:
-        return 2.0 / math.factorial(n) if n < 171 else 0.0
-    if c == 1:
-        return 2.0 / math.factorial(n - 1) if n < 172 else 0.0
-    dist = _inversion_counts(n)
-    p = 2.0 * float(np.sum(dist[:c + 1])) / math.factorial(n)
-    return min(1.0, max(0.0, p))
+    """Two-sided exact p of Kendall's statistic without ties.
+
+    In a random order, item j stands before 0 to j-1 of the earlier items with
+    equal chance, so the number of discordant pairs is a sum of independent
+    uniform variables.  Its distribution is only needed up to the nearer end.
+    """
+    nearer = min(discordant, n * (n - 1) // 2 - discordant)
+    chance = np.zeros(nearer + 1)
+    chance[0] = 1.0
+    for j in range(2, n + 1):
+        chance = np.convolve(chance, np.full(min(j, nearer + 1), 1.0 / j))[:nearer + 1]
+    return min(1.0, 2.0 * float(chance.sum()))
 
 
 def kendall_trend(values) -> tuple[float, float]:
@@ -225,9 +208,8 @@ def normal_two_sided_udf(z: pd.Series) -> pd.Series:
 
 @F.pandas_udf(DoubleType())
 def student_t_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    out = [student_t_two_sided(None if pd.isna(a) else float(a), None if pd.isna(b) else float(b))
-           for a, b in zip(t, df)]
-    return pd.Series(out, dtype="float64")
+    p = student_t_two_sided_many(t.to_numpy(dtype=float, na_value=np.nan), df.to_numpy(dtype=float, na_value=np.nan))
+    return pd.Series(p).astype("Float64").mask(np.isnan(p))
 
 
 @F.pandas_udf(DoubleType())

@@ -8,7 +8,6 @@ the same rows in any split or order gives the same table.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import hours_between
 from .sinks import write_table
-from .tables import LAB_COLUMNS, PROCEDURE_EVENT_COLUMNS, Tables
+from .tables import LAB_COLUMNS, PROCEDURE_EVENT_COLUMNS, Tables, child_folders
 
 ADMISSION_COLUMNS = ["subject_id", "hadm_id", "admittime", "dischtime"]
 
@@ -73,11 +72,9 @@ def current_orders(events: DataFrame) -> DataFrame:
             .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def _latest_version(table_dir: str) -> int:
-    if not os.path.isdir(table_dir):
-        return -1
-    versions = [int(m.group(1)) for d in os.listdir(table_dir) if (m := re.fullmatch(r"version=(\d+)", d))]
-    return max(versions, default=-1)
+def _latest_version(spark: SparkSession, table_dir: str) -> int:
+    names = child_folders(spark, table_dir) or []
+    return max((int(m.group(1)) for n in names if (m := re.fullmatch(r"version=(\d+)", n))), default=-1)
 
 
 def upsert_orders(spark: SparkSession, updates: DataFrame, table_dir: str) -> DataFrame:
@@ -85,8 +82,9 @@ def upsert_orders(spark: SparkSession, updates: DataFrame, table_dir: str) -> Da
 
     A new snapshot ``version=N+1`` holds the merge of snapshot N and the
     updates; re-running with the same updates writes an identical snapshot.
+    Snapshots that a failed run left unfinished are passed over and replaced.
     """
-    last = _latest_version(table_dir)
+    last = _latest_version(spark, table_dir)
     merged_input = updates.select(*PROCEDURE_EVENT_COLUMNS)
     if last >= 0:
         merged_input = spark.read.parquet(f"{table_dir}/version={last}").unionByName(merged_input)

@@ -38,6 +38,20 @@ def is_finite(col: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the finished folders (those with a success marker) inside ``path``; None if ``path`` is no folder.
+
+    Works on any file system that Spark can open.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder) or not fs.getFileStatus(folder).isDirectory():
+        return None
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [s.getPath().getName() for s in fs.listStatus(folder)
+            if s.isDirectory() and fs.exists(marker(s.getPath(), "_SUCCESS"))]
+
+
 @dataclass(frozen=True)
 class Tables:
     """Named parquet tables under one folder."""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..functions.items import LAB_ITEMS, VITAL_ITEMS, variable_of
 from ..plans.extraction import lookback_join, reference_times
 from ..sources.sinks import write_table
-from ..sources.tables import CHART_COLUMNS, Tables, is_finite
+from ..sources.tables import CHART_COLUMNS, Tables, child_folders, is_finite
 
 CHART_SCHEMA = T.StructType([
     T.StructField("subject_id", T.LongType()), T.StructField("hadm_id", T.LongType()),
@@ -46,10 +46,10 @@ LATE_HOURS = 1
 
 
 def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int) -> DataFrame:
-    """Stream the parquet files of ``source``: a folder, or ``folder/pattern`` to pick files by name."""
+    """Stream the parquet files of ``source``: a folder (whatever its name), or ``folder/pattern`` to pick files."""
     directory, _, pattern = source.rpartition("/")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if any(ch in pattern for ch in "*?[") or pattern.endswith(".parquet"):
+    if child_folders(spark, source) is None:
         return reader.option("pathGlobFilter", pattern).parquet(directory)
     return reader.parquet(source)
 
@@ -61,11 +61,9 @@ def valid_chart_row() -> F.Column:
     return F.col("hadm_id").isNotNull() & num_ok & value_ok
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def hour_of(time: str) -> F.Column:
+    """Start of the hour as charted, without passing through the session's time zone."""
+    return F.col(time) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.extract(F.lit("SECOND"), F.col(time)))
 
 
 def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -83,7 +81,7 @@ def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
                      F.col("storetime") > F.col("charttime") + F.expr(f"INTERVAL {LATE_HOURS} HOURS"), F.lit(False)))
                  .withColumn("chart_day", F.to_date("charttime"))).cache()
         fresh = base
-        if _exists(spark, clean_path):
+        if child_folders(spark, clean_path) is not None:
             # Only the chart days this batch touches are read back (partition pruning).
             days = [r["chart_day"] for r in fresh.select("chart_day").distinct().collect()]
             seen = spark.read.parquet(clean_path).filter(F.col("chart_day").isin(days))
@@ -106,7 +104,7 @@ def vitals_hourly_stream(spark: SparkSession, source: str, out_dir: str, checkpo
     rows = (_stream(spark, source, CHART_SCHEMA, max_files_per_trigger)
             .filter(F.col("itemid").isin(list(VITAL_ITEMS)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
             .dropDuplicates(CHART_COLUMNS))
-    hourly = rows.groupBy("hadm_id", "itemid", F.date_trunc("hour", "charttime").alias("hour")).agg(
+    hourly = rows.groupBy("hadm_id", "itemid", hour_of("charttime").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("valuenum").alias("total"),
         F.min("valuenum").alias("min_value"), F.max("valuenum").alias("max_value"))
 
