@@ -87,3 +87,16 @@ def test_tree_attributions_add_up_to_the_margin(spark):
     for r in joined:
         # GBT raw prediction is (-margin, margin); the attributions add up to the margin.
         assert r["m"] == pytest.approx(r["raw"], abs=1e-9)
+
+
+def test_leading_trees_equal_a_shorter_fit(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, i, int(a + b > 0), float(a), float(b), 1.0) for i, (a, b) in enumerate(rng.normal(size=(120, 2)))]
+    data = spark.createDataFrame(rows, "subject_id long, hadm_id long, y int, a double, b double, same double")
+    features = ["a", "b", "same"]
+    long, short = (ML.fit_boosted(data, features, ML.BoostedConfig(max_iter=n)) for n in (8, 3))
+    cut = ML.leading_trees(long, 3)
+    scores = [{r.hadm_id: r.p for r in ML.score(m, data, features).collect()} for m in (cut, short)]
+    assert scores[0] == pytest.approx(scores[1])
+    drops = {r.feature: r.importance_mean for r in ML.permutation_importance(cut, data, features, 2).collect()}
+    assert drops["same"] == 0 < min(drops["a"], drops["b"])

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +33,7 @@ PARTITION_BYTES = 128 << 20
 # Trees without a better validation loss before a fit stops.
 PATIENCE = 30
 # Fold fits submitted at once: a fit is a chain of short jobs that leaves most of a cluster idle.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,25 @@ def stopping_point(losses: Sequence[float], patience: int = PATIENCE) -> tuple[i
     return best + 1, False
 
 
+def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """``work`` of every item, in order, PARALLEL_FITS at a time."""
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(spark)(work), items, chunksize=1)
+
+
+def leading_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model of the first ``count`` trees, as a fit of that many with the same seed would give."""
+    java = model._java_obj
+    jvm = SparkContext._active_spark_context._jvm
+    trees = SparkContext._active_spark_context._gateway.new_array(
+        jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    weights = SparkContext._active_spark_context._gateway.new_array(jvm.double, count)
+    for i, (tree, weight) in enumerate(zip(java.trees()[:count], model.treeWeights)):
+        trees[i], weights[i] = tree, float(weight)
+    short = jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), trees, weights, model.numFeatures, 2)
+    return GBTClassificationModel(java.copyValues(short, java.extractParamMap()))
+
+
 def fit_boosted(train: DataFrame, features: Sequence[str], cfg: BoostedConfig = CONFIG_A,
                 validation_col: str | None = None, seed: int = SEED):
     """Fit a class-weighted boosted-tree model on ``train`` (label ``y``).
@@ -112,9 +132,9 @@ def fit_boosted(train: DataFrame, features: Sequence[str], cfg: BoostedConfig =
     With ``validation_col`` the marked rows only choose the number of trees:
     the count with the lowest loss on them, once PATIENCE more trees bring no
     improvement.  Spark's own stopping rule ends at the first tree whose gain
-    is small, which at a low learning rate is the first or second.  The number
-    fitted doubles until the rule is met, so a short model stays cheap; equal
-    seeds give equal leading trees.  Without marked rows all trees are kept.
+    is small, which at a low learning rate is the first or second.  Short
+    models are tried before the full one, and the trees after the best count are
+    dropped.  Without marked rows all trees are kept.
     """
     n_pos, n_neg = _class_counts(train)
     w = float(n_neg) / max(n_pos, 1) * cfg.pos_weight_multiplier
@@ -127,14 +147,12 @@ def fit_boosted(train: DataFrame, features: Sequence[str], cfg: BoostedConfig =
     try:
         if held_out.isEmpty() or learn.isEmpty():
             return _gbt(cfg, seed).fit(data)
-        fitted = min(2 * PATIENCE, cfg.max_iter)
-        while True:
+        for fitted in sorted({min(2 * PATIENCE, cfg.max_iter), min(4 * PATIENCE, cfg.max_iter), cfg.max_iter}):
             model = _gbt(replace(cfg, max_iter=fitted), seed).fit(learn)
             count, stopped = stopping_point(model.evaluateEachIteration(held_out))
-            if stopped or fitted == cfg.max_iter:
+            if stopped:
                 break
-            fitted = min(2 * fitted, cfg.max_iter)
-        return model if count == fitted else _gbt(replace(cfg, max_iter=count), seed).fit(learn)
+        return leading_trees(model, count)
     finally:
         data.unpersist()
 
@@ -173,12 +191,7 @@ def oof_predict(rows: DataFrame, features: Sequence[str], configs: dict[str, Boo
                 out = out.withColumn(f"p_{name}", F.lit(None).cast("double"))
         return out.select(*KEYS, "y", "fold", *[f"p_{name}" for name in configs])
 
-    with ThreadPool(min(PARALLEL_FITS, k)) as pool:
-        parts = pool.map(inheritable_thread_target(rows.sparkSession)(score_fold), range(k))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    return reduce(DataFrame.unionByName, in_parallel(rows.sparkSession, score_fold, range(k)))
 
 
 def gain_importance(model, features: Sequence[str], spark: SparkSession) -> DataFrame:
@@ -190,15 +203,15 @@ def gain_importance(model, features: Sequence[str], spark: SparkSession) -> Data
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def _permuted_rows(rows: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
-    """Rows x (feature, repeat): the feature's values permuted by a seeded order of the rows.
+def _permuted_rows(rows: DataFrame, features: Sequence[str], shuffled: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """Rows x (shuffled feature, repeat): the feature's values permuted by a seeded order of the rows.
 
     Ranks in key order and in seeded-hash order come from the distributed
     running count, so the permutation never gathers the rows in one task.
     """
     tag = rows.select(*KEYS).withColumn("_one", F.lit(1).cast("long"))
     combos = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("repeat"))
-                                 for f in features for r in range(repeats)]))
+                                 for f in shuffled for r in range(repeats)]))
     expanded = tag.select(*KEYS, combos.alias("_c")).select(*KEYS, "_c.feature", "_c.repeat")
     h = F.xxhash64(F.lit(seed), F.col("feature"), F.col("repeat"), *[F.col(k) for k in KEYS])
     key_order = F.xxhash64(*[F.col(k) for k in KEYS])
@@ -217,23 +230,33 @@ def _permuted_rows(rows: DataFrame, features: Sequence[str], repeats: int, seed:
     pairs = dst.join(src, ["feature", "repeat", "_rank"], "inner")
     long_vals = rows.select(*KEYS, F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
                                                                  F.col(f).cast("double").alias("v"))
-                                                       for f in features])).alias("_fv")) \
+                                                       for f in shuffled])).alias("_fv")) \
         .select(F.col("subject_id").alias("_src_s"), F.col("hadm_id").alias("_src_h"), "_fv.feature", "_fv.v")
     moved = pairs.join(long_vals, ["_src_s", "_src_h", "feature"], "inner").select(*KEYS, "feature", "repeat", "v")
     full = moved.join(rows, KEYS, "inner")
     return full.select(*KEYS, "y", "feature", "repeat", *[
-        F.when(F.col("feature") == f, F.col("v")).otherwise(F.col(f)).alias(f) for f in features])
+        F.when(F.col("feature") == f, F.col("v")).otherwise(F.col(f)).alias(f) if f in shuffled else F.col(f) for f in features])
 
 
 def permutation_importance(model, rows: DataFrame, features: Sequence[str], repeats: int = 5,
                            seed: int = SEED) -> DataFrame:
-    """Mean and std (population) over repeats of the AUROC drop when one feature is shuffled."""
+    """Mean and std (population) over repeats of the AUROC drop when one feature is shuffled.
+
+    Only features that the trees split on are shuffled; the drop of the others is 0.
+    """
+    gains = model.featureImportances.toArray()
+    used = [f for f, gain in zip(features, gains) if gain > 0]
+    unused = [f for f, gain in zip(features, gains) if not gain > 0]
     base = R.auroc(R.ranked(score(model, rows, features), "p", "y")).select(F.col("auroc").alias("_base"))
-    perm = score(model, _permuted_rows(rows, features, repeats, seed), features)
+    still = base.select(F.explode(F.array(*map(F.lit, unused)).cast("array<string>")).alias("feature"),
+                        (F.col("_base") * 0).alias("importance_mean"), (F.col("_base") * 0).alias("importance_std"))
+    if not used:
+        return still
+    perm = score(model, _permuted_rows(rows, features, used, repeats, seed), features)
     per = R.auroc(R.ranked(perm, "p", "y", ["feature", "repeat"]), ["feature", "repeat"])
     drops = per.crossJoin(F.broadcast(base)).select("feature", (F.col("_base") - F.col("auroc")).alias("drop"))
     return drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"),
-                                        F.stddev_pop("drop").alias("importance_std"))
+                                        F.stddev_pop("drop").alias("importance_std")).unionByName(still)
 
 
 def shuffle_column(rows: DataFrame, col: str, seed: int, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -9,6 +9,7 @@ and selection steps run on the driver and launch distributed fits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,15 +96,13 @@ def perm_importance(rows: DataFrame, features: Sequence[str], repeats: int = 5)
 def select_cv(rows: DataFrame, features: Sequence[str], folds: int = SELECTION_FOLDS,
               min_features: int = MIN_FEATURES) -> DataFrame:
     """Permutation importance on up to three held-out folds, averaged, then threshold selection."""
-    per_fold = []
-    for f in range(min(folds, N_FOLDS)):
+    def importance(f: int) -> DataFrame:
         train, test = ML.median_fill(rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f), features)
         model = _fit(train, features, held_out=f, seed=ML.SEED + f)
         imp = ML.permutation_importance(model, test, features)
-        per_fold.append(imp.select("feature", F.col("importance_mean").alias("importance"), F.lit(f).alias("fold")))
-    allf = per_fold[0]
-    for p in per_fold[1:]:
-        allf = allf.unionByName(p)
+        return imp.select("feature", F.col("importance_mean").alias("importance"), F.lit(f).alias("fold"))
+
+    allf = reduce(DataFrame.unionByName, ML.in_parallel(rows.sparkSession, importance, range(min(folds, N_FOLDS))))
     avg = allf.groupBy("feature").agg(F.avg(F.coalesce("importance", F.lit(0.0))).alias("mean_importance"))
     return select_by_importance(avg, 0.0, min_features)
 
@@ -144,15 +143,12 @@ def select_rfe(rows: DataFrame, features: Sequence[str], step: int = 5,
 def null_importances(rows: DataFrame, features: Sequence[str], runs: int = NULL_RUNS) -> DataFrame:
     """Gain importances of models fitted on label-shuffled rows, one row per (run, feature)."""
     data = _filled(rows, features).cache()
-    parts = []
-    for r in range(runs):
-        shuffled = ML.shuffle_column(data, "y", ML.SEED + 1000 + r)
-        imp = gain_importance(shuffled, features).select(F.lit(r).alias("run"), "feature", "importance")
-        parts.append(imp)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def importance(run: int) -> DataFrame:
+        shuffled = ML.shuffle_column(data, "y", ML.SEED + 1000 + run)
+        return gain_importance(shuffled, features).select(F.lit(run).alias("run"), "feature", "importance")
+
+    return reduce(DataFrame.unionByName, ML.in_parallel(rows.sparkSession, importance, range(runs)))
 
 
 def null_stats(null_imp: DataFrame, q: float = NULL_PERCENTILE) -> DataFrame:
@@ -176,8 +172,9 @@ def param_search(rows: DataFrame, features: Sequence[str], trials: int = SEARCH_
     """Seeded random search; score = recall + 0.5 precision at the target-recall threshold of OOF scores."""
     spark = rows.sparkSession
     sub = rows.withColumn("fold", F.col("fold") % folds).cache()
-    results = []
-    for t, cfg in enumerate(ML.random_configs(trials)):
+
+    def trial(numbered: tuple[int, ML.BoostedConfig]) -> tuple:
+        t, cfg = numbered
         oof = ML.oof_predict(sub, features, {"t": cfg}, folds).dropna(subset=["p_t"]).cache()
         curve = _curve_with_fbeta(oof, "p_t")
         ch = _choices(curve, TARGET_RECALL).select(F.col("target_recall").alias("_tr"))
@@ -185,9 +182,11 @@ def param_search(rows: DataFrame, features: Sequence[str], trials: int = SEARCH_
             F.first(F.col("rec") + 0.5 * F.col("prec")).alias("s")).first()["s"]
         au = R.auroc(R.ranked(oof, "p_t", "y")).first()["auroc"]
         oof.unpersist()
-        results.append((t, cfg.max_iter, cfg.max_depth, cfg.step_size, cfg.subsampling_rate,
-                        float(cfg.feature_subset), cfg.min_instances_per_node, cfg.pos_weight_multiplier,
-                        float(sc) if sc is not None else None, au))
+        return (t, cfg.max_iter, cfg.max_depth, cfg.step_size, cfg.subsampling_rate,
+                float(cfg.feature_subset), cfg.min_instances_per_node, cfg.pos_weight_multiplier,
+                float(sc) if sc is not None else None, au)
+
+    results = ML.in_parallel(spark, trial, enumerate(ML.random_configs(trials)))
     df = spark.createDataFrame(results, "trial int, max_iter int, max_depth int, step_size double, "
                                         "subsampling_rate double, feature_subset double, min_instances int, "
                                         "pos_weight_multiplier double, score double, auroc double")
