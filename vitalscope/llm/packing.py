@@ -25,53 +25,66 @@ END_ID = 1
 POOL, REMEMBERED = 64, 1_500_000
 
 
-#: Words of plain Latin letters, perhaps with commas or full stops after them.
-_PLAIN = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([.,]*)")
+#: Latin-1 in lower case, with spaces for line ends and tabs.
+_FOLD = bytes(0x20 if 9 <= i <= 13 else ord(chr(i).lower()) for i in range(256))
+#: Words of plain letters, and marks (but apostrophes) right after such a letter.
+_PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
+_MARK = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z\xdf-\xf6\xf8-\xff].)")
+
+
+def _words(text: str | None) -> list[str]:
+    """Parts of a text that the tokenizer never joins; in Latin-1 texts, marks stand apart from words."""
+    try:
+        folded = _MARK.sub(rb" \g<0>", (text or "").encode("latin-1").translate(_FOLD)).decode("latin-1")
+    except UnicodeEncodeError:
+        folded = text.replace("\n", " ")
+    return folded.split(" ")
 
 
 class WordTokenizer:
-    """Ids of whole texts by a tokenizer that folds case and never joins words across spaces.
+    """Ids of whole texts by a tokenizer that folds case and joins neither words nor letters and marks.
 
-    A word is encoded when it first occurs.  Plain words are cut into letters
-    and marks here, as the tokenizer would, and skip its normalising steps.
+    A word is encoded when it first occurs.  Plain words skip the tokenizer's
+    normalising steps and are encoded many at a time.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers as pre
 
         self.encode, letters = Tokenizer.from_file(path).encode_batch_fast, Tokenizer.from_file(path)
-        letters.normalizer, letters.pre_tokenizer = None, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters.normalizer = None
+        letters.pre_tokenizer = pre.Sequence([pre.WhitespaceSplit(), pre.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.encode_letters = letters.encode_batch_fast
-        self.words, self.parts = {"": b""}, {"": b""}
-
-    def _learn(self, known: dict[str, bytes], new: list[str], encode: callable) -> None:
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for w, e in zip(part, encode(part, add_special_tokens=False)):
-                known[w] = array("I", e.ids).tobytes()
-
-    def _add(self, new: set[str]) -> None:
-        plain = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w.lower()))}
-        parts = self.parts
-        self._learn(parts, list({a for a, _ in plain.values()} - parts.keys()), self.encode_letters)
-        self._learn(parts, list({b for _, b in plain.values()} - parts.keys()), self.encode)
-        for w, (a, b) in plain.items():
-            self.words[w] = parts[a] + parts[b] if b else parts[a]
-        self._learn(self.words, [w for w in new if w not in plain], self.encode)
+        vocabulary = letters.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known = {"": b""}
+
+    def _learn(self, words: list[str]) -> None:
+        for w, e in zip(words, self.encode(words, add_special_tokens=False)):
+            self.known[w] = array("I", e.ids).tobytes()
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode the words as one text; only a word's last token has the end mark."""
+        ids = np.array(self.encode_letters([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        if len(ends) != len(words):  # the vocabulary lacks a letter's end form
+            return self._learn(words)
+        raw = ids.tobytes()
+        self.known.update((w, raw[a:b]) for w, a, b in zip(words, [0, *ends], ends))
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.words) > REMEMBERED:
-            self.words, self.parts = {"": b""}, {"": b""}
-        words = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        found = [list(map(self.words.get, x)) for x in words]
-        missing = [i for i, x in enumerate(found) if None in x]
-        if missing:
-            self._add({w for i in missing for w, f in zip(words[i], found[i]) if f is None})
-            for i in missing:
-                found[i] = map(self.words.__getitem__, words[i])
-        return [b"".join(x) for x in found]
+        if len(self.known) > REMEMBERED:
+            self.known = {"": b""}
+        words = list(map(_words, texts))
+        new = set().union(*words).difference(self.known)
+        plain = list(filter(_PLAIN.fullmatch, new))
+        for learn, part in ((self._learn_plain, plain), (self._learn, list(new.difference(plain)))):
+            for at in range(0, len(part), 4096):
+                learn(part[at:at + 4096])
+        return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
