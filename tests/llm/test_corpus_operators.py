@@ -198,11 +198,12 @@ def test_quality_scores_hold_out_of_sample(spark, data_dir):
     assert scored.select(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0] > 0.97
 
 
-def test_majorities_of_few_and_many_hashes(spark):
-    rng = random.Random(8)
-    rows = [(i, [rng.getrandbits(64) - 2**63 for _ in range(n)]) for i, n in enumerate([0, 1, 2, 3, 7, 8, 14, 15, 15, 16, 17, 90] * 4)]
-    rows += [(100 + n, [-1] * n) for n in (1, 15, 16)] + [(200 + n, [0] * n) for n in (1, 15, 16)]
-    got = spark.createDataFrame(rows, "i long, hashes array<long>").select("i", lines.majorities(F.col("hashes")).alias("m")).collect()
-    for (_, hashes), m in zip(rows, (r.m for r in sorted(got, key=lambda r: r.i))):
-        want = sum(8 << 4 * b for b in range(16) if 2 * sum(h >> (2 + 4 * b) & 1 for h in hashes) > len(hashes))
-        assert m == (None if not hashes else want - 2**64 if want >> 63 else want)
+def test_lines_with_several_changed_words_are_found(spark):
+    # Made-up lines, each followed by a copy with a fifth of its words replaced.
+    rng, rows = random.Random(2), []
+    for n in [*range(10, 45)] * 4:
+        words = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(n)]
+        other = [w if i not in changed else "new" + w for changed in [rng.sample(range(n), n // 5)] for i, w in enumerate(words)]
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(other))]
+    got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).where("n_removed = 1").collect()
+    assert sorted(r.doc_id for r in got) == list(range(1, len(rows), 2))
