@@ -207,3 +207,16 @@ def test_lines_with_several_changed_words_are_found(spark):
         rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(other))]
     got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).where("n_removed = 1").collect()
     assert sorted(r.doc_id for r in got) == list(range(1, len(rows), 2))
+
+
+def test_similar_lines_are_found_in_crowded_buckets(spark):
+    # Made-up lines: all of a group share their first and last four words, only the last two are alike.
+    rng, rows = random.Random(6), []
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    for _ in range(6):
+        first, last = [word() for _ in range(4)], [word() for _ in range(4)]
+        group = [[*first, *(word() for _ in range(17)), *last] for _ in range(30)]
+        group.append([word() if i in (4, 8, 12, 16, 20) else w for i, w in enumerate(group[-1])])
+        rows += [(len(rows) + i, " ".join(words)) for i, words in enumerate(group)]
+    got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).where("n_removed = 1").collect()
+    assert sorted(r.doc_id for r in got) == list(range(30, len(rows), 31))
