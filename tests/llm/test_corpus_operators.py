@@ -177,7 +177,7 @@ def test_similar_lines_keep_their_first_occurrence(spark, empty):
             (3, line.replace("seven", "eleven")), (4, None), (5, "")]
     df = spark.createDataFrame(rows, "doc_id int, text string")
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in lines.dedup_lines(df).collect()}
-    assert got == {1: (rows[0][1], 3, 0), 2: ("Title\nand some words that stand nowhere else", 3, 1), 3: ("", 1, 1), 4: (None, 0, 0), 5: ("", 1, 0)}
+    assert got == {1: (rows[0][1], 3, 0), 2: ("and some words that stand nowhere else", 3, 2), 3: ("", 1, 1), 4: (None, 0, 0), 5: ("", 1, 0)}
     assert lines.dedup_lines(empty).count() == 0
 
 
@@ -220,3 +220,9 @@ def test_similar_lines_are_found_in_crowded_buckets(spark):
         rows += [(len(rows) + i, " ".join(words)) for i, words in enumerate(group)]
     got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).where("n_removed = 1").collect()
     assert sorted(r.doc_id for r in got) == list(range(30, len(rows), 31))
+
+
+def test_short_and_unspaced_lines_count(spark):
+    rows = [(1, "Read more\n\n---\n今天天气很好我们去公园散步吧"), (2, "read more!\n\n---\n今天天气很好我们去公园跑步吧\nRead less")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\nRead less", 3)}
