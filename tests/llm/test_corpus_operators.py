@@ -226,3 +226,10 @@ def test_short_and_unspaced_lines_count(spark):
     rows = [(1, "Read more\n\n---\n今天天气很好我们去公园散步吧"), (2, "read more!\n\n---\n今天天气很好我们去公园跑步吧\nRead less")]
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("\nRead less", 3)}
+
+
+def test_blanks_and_typos_do_not_part_lines(spark):
+    # Made-up variants of one line, the last with a typo.
+    rows = list(enumerate(["open the garden gate", "open  the\tgarden gate", "Open - the garden gate", "open the gardan gate", "close the kitchen window"]))
+    got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.n_removed for r in got] == [0, 1, 1, 1, 0]
