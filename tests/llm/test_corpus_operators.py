@@ -233,3 +233,12 @@ def test_blanks_and_typos_do_not_part_lines(spark):
     rows = list(enumerate(["open the garden gate", "open  the\tgarden gate", "Open - the garden gate", "open the gardan gate", "close the kitchen window"]))
     got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
     assert [r.n_removed for r in got] == [0, 1, 1, 1, 0]
+
+
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Made-up texts with a card number for trials.
+    texts = ["4111111111111111 12/27", "4111 1111 1111 1111 123", "1234 4111 1111 1111 1111", "4111111111111111 12/12/2025"]
+    df = spark.createDataFrame(list(enumerate(["4111111111111111", *texts])), "doc_id int, text string")
+    alone, *got = pseudonyms.pseudonymise(df, "secret").orderBy("doc_id").collect()
+    assert all(r.replaced.card == 1 and alone.text in re.sub(r"[ ]", "", r.text) for r in got)
+    assert got[0].text.endswith(" 12/27") and got[1].text.endswith(" 123")

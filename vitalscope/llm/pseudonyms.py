@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEISTEL_ROUNDS = 8
+#: Fewest digits of a card number.
+CARD_DIGITS = 13
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -57,8 +59,18 @@ def _check_digit(body: str) -> int:
 
 
 def card(text: str, at: Callable[[int, int], int]) -> str | None:
+    """The whole text is tried first, then its longest part between separators that is a valid number.
+
+    So an expiry date or a security code beside the number does not hide it.
+    """
     digits = re.sub(r"\D", "", text)
     if _check_digit(digits[:-1]) != int(digits[-1]):
+        groups = [m.span() for m in re.finditer(r"\d+", text)]
+        parts = [(a, b) for i, (a, _) in enumerate(groups) for _, b in groups[i:] if (a, b) != (0, len(text))]
+        for a, b in sorted(parts, key=lambda p: (-sum(c.isdigit() for c in text[p[0]:p[1]]), p)):
+            part = text[a:b]
+            if sum(c.isdigit() for c in part) >= CARD_DIGITS and (new := card(part, at)) is not None:
+                return text[:a] + new + text[b:]
         return None
     n = len(digits) - 1
     body = f"{at(int(digits[:-1]), 10**n):0{n}}"
@@ -115,6 +127,17 @@ KINDS = (
 )
 
 
+def _cards(pattern: re.Pattern, text: str, spans: list[tuple[int, int, str]]) -> Iterator[re.Match]:
+    """Matches outside ``spans``; after one that was not replaced the search goes on at its next group of digits."""
+    for a, b, _ in spans:
+        text = text[:a] + "x" * (b - a) + text[b:]
+    at = 0
+    while m := pattern.search(text, at):
+        n = len(spans)
+        yield m
+        at = m.end() if len(spans) > n else m.start() + 1
+
+
 def _rewriter(key: bytes) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digit = re.compile(r"[0-9]")
@@ -126,7 +149,7 @@ def _rewriter(key: bytes) -> callable:
                 if text and ("@" in text or digit.search(text)):
                     spans: list[tuple[int, int, str]] = []
                     for kind, pattern, write, at in patterns:
-                        for m in pattern.finditer(text) if kind != "email" or "@" in text else ():
+                        for m in _cards(pattern, text, spans) if kind == "card" else pattern.finditer(text) if kind != "email" or "@" in text else ():
                             if all(m.end() <= a or m.start() >= b for a, b, _ in spans) and (new := write(m[0], at)) is not None:
                                 spans.append((*m.span(), new))
                                 found[kind] += 1
