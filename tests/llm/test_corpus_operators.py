@@ -242,3 +242,11 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     alone, *got = pseudonyms.pseudonymise(df, "secret").orderBy("doc_id").collect()
     assert all(r.replaced.card == 1 and alone.text in re.sub(r"[ ]", "", r.text) for r in got)
     assert got[0].text.endswith(" 12/27") and got[1].text.endswith(" 123")
+
+
+def test_dates_written_month_first_are_replaced(spark):
+    # Made-up dates: the same day in two orders, and no date at all.
+    df = spark.createDataFrame([(1, "12/31/2020"), (2, "2020-12-31"), (3, "31/31/2020")], "doc_id int, text string")
+    first, second, third = (r.text for r in pseudonyms.pseudonymise(df, "secret").orderBy("doc_id").collect())
+    year, month, day = second.split("-")
+    assert first == f"{month}/{day}/{year}" != "12/31/2020" and third == "31/31/2020"

@@ -89,18 +89,18 @@ def address(text: str, at: Callable[[int, int], int]) -> str | None:
 
 
 def calendar_day(text: str, at: Callable[[int, int], int]) -> str | None:
-    """Days from 1900 to 2099, written year first or day first."""
+    """Days from 1900 to 2099, written year first, day first or, if that is no date, month first."""
     a, b, c = map(int, re.split(r"\D", text))
-    year_first = a > 31
+    order = "%Y%m%d" if a > 31 else "%m%d%Y" if b > 12 else "%d%m%Y"
     try:
-        day = date(a, b, c) if year_first else date(c, b, a)
+        day = date(a, b, c) if a > 31 else date(c, a, b) if b > 12 else date(c, b, a)
     except ValueError:
         return None
     low, high = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
     if not low <= day.toordinal() < high:
         return None
     new = date.fromordinal(low + at(day.toordinal() - low, high - low))
-    return _digits(text, new.strftime("%Y%m%d" if year_first else "%d%m%Y"))
+    return _digits(text, new.strftime(order))
 
 
 def mailbox(text: str, at: Callable[[int, int], int]) -> str | None:
