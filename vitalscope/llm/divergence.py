@@ -5,7 +5,7 @@ terms are counted text by text and stored once; from there only fixed-width
 digests travel.  Strings come back at two points:
 
 * Of every digest that is frequent enough, the least and the greatest string are
-  compared.  If they differ, several terms share the digest, and just
+  compared; other strings are never shuffled.  If they differ, several terms share the digest, and just
   those are counted again by their strings.
 * Terms that the report names get their text back, by a join on the digest.
 """
@@ -30,7 +30,7 @@ UNIT = 1_000_000_000
 #: Terms are runs of letters and non-ASCII characters; A-Z are folded, other bytes part terms.
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 #: A task passes its counts on when it holds so many terms, or has read so many bytes since.
-HELD_TERMS, HELD_BYTES = 400_000, 1 << 26
+HELD_TERMS, HELD_BYTES = 800_000, 1 << 28
 #: Cells of the matrix of terms and sources that are compared at once.
 CELLS = 1 << 20
 
@@ -104,13 +104,14 @@ def kept_terms(docs: DataFrame, min_docs: int, bits: int) -> tuple[DataFrame, Da
                    .withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - bits)), "terms")
     sums = [F.sum("n").alias("n"), F.sum("docs").alias("docs")]
     by_digest = stored(parts.groupBy("lang", "source", "digest").agg(*sums), "term-digests")
-    frequent = by_digest.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    names = stored(parts.select("digest", "term").join(frequent.select("digest").distinct(), "digest", "left_semi")
+    frequent = stored(by_digest.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "digest"), "frequent-terms")
+    names = stored(parts.select("digest", "term").join(bounded_broadcast(frequent.select("digest").distinct()), "digest", "left_semi")
                    .groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-names")
-    shared = names.where("term != last").select("digest")
+    shared = bounded_broadcast(names.where("term != last").select("digest"))
     apart = parts.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("text")).agg(*sums)
-    counts = by_digest.join(shared, "digest", "left_anti").select("lang", "source", "digest", F.lit("").alias("text"), "n", "docs").unionByName(apart)
-    kept = (counts.groupBy("lang", "digest", "text").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs"))
+    counts = (by_digest.join(bounded_broadcast(frequent), ["lang", "digest"], "left_semi").join(shared, "digest", "left_anti")
+              .select("lang", "source", "digest", F.lit("").alias("text"), "n", "docs").unionByName(apart))
+    kept = counts.groupBy("lang", "digest", "text").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
     return stored(counts.drop("docs").join(kept, ["lang", "digest", "text"]), "kept-terms"), names.select("digest", "term")
 
 
