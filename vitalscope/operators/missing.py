@@ -13,20 +13,21 @@ so a pattern holding most controls is still spread over many tasks.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import KEY
+from .joins import bounded_broadcast
 
 CONTROL_THRESHOLD = 50.0
 EXPERIMENTAL_THRESHOLD = 85.0
 MIN_CONTROLS = 100
 REMOVAL_BATCH = 100
-# Above this many distinct null patterns the compression stops paying off.
-MAX_PATTERNS = 1 << 16
+# Keys that one job reads ahead where null patterns tie.
+KEYS_AHEAD = 100_000
 # Controls ranked by one window task when ordering rows within a null pattern.
 ROWS_PER_RANK_TASK = 1_000_000
 
@@ -99,48 +100,61 @@ def null_pattern(features: Sequence[str]) -> Column:
     return F.concat_ws("", F.transform(flags, lambda b: F.when(b, F.lit("1")).otherwise(F.lit("0"))))
 
 
-def _plan_removals(counts: dict[int, int], n_features: int, min_controls: int, batch: int,
-                   threshold: float, split_ties) -> dict[int, int]:
-    """Run the removal loop on pattern counts; return rows removed per pattern."""
-    remaining = dict(counts)
-    removed: dict[int, int] = defaultdict(int)
-    while True:
-        total = sum(remaining.values())
-        if total <= min_controls:
-            break
-        excess = {}
-        for i in range(n_features):
-            miss = sum(c for p, c in remaining.items() if p >> i & 1)
-            pct = 100.0 * miss / total
-            if pct > threshold:
-                excess[i] = pct - threshold
-        if not excess:
+def _excess(missing: np.ndarray, total: float, threshold: float) -> np.ndarray:
+    """How far each feature's share of missing rows is above the limit, in hundredths of a row: whole numbers, so that equal scores are equal."""
+    return np.maximum(100.0 * missing - threshold * total, 0.0)
+
+
+def removed_rows(null: np.ndarray, case: np.ndarray, key: np.ndarray, min_controls: int = MIN_CONTROLS,
+                 batch: int = REMOVAL_BATCH, threshold: float = CONTROL_THRESHOLD) -> np.ndarray:
+    """Marks the controls that ``greedy_removal`` takes out of a table held in memory; ``null`` has a row per admission."""
+    controls = np.flatnonzero(~case)
+    controls = controls[np.lexsort((key[controls, 1], key[controls, 0]))]
+    lacks, left = null[controls].astype(float), np.ones(len(controls), bool)
+    while left.sum() > min_controls:
+        at = np.flatnonzero(left)
+        excess = _excess(lacks[at].sum(0), len(at), threshold)
+        if not excess.any():
             break
+        left[at[np.argsort(-(lacks[at] @ excess), kind="stable")[:min(batch, len(at) - min_controls)]]] = False
+    out = np.zeros(len(case), bool)
+    out[controls[~left]] = True
+    return out
+
+
+def _plan_removals(lacks: np.ndarray, counts: np.ndarray, min_controls: int, batch: int, threshold: float,
+                   first_keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Run the removal loop on pattern counts; return rows removed per pattern.
+
+    ``lacks`` has a row per pattern.  Where several patterns tie for the last places of
+    a batch, ``first_keys(tied, removed)`` gives (pattern, rank within it) of their next rows in key order.  It
+    gives many at once, so that the following batches need no new job.
+    """
+    removed, ahead = np.zeros(len(counts), np.int64), np.empty((0, 2), np.int64)
+    known: set[int] = set()
+    missing, total = counts @ lacks, int(counts.sum())
+    while total > min_controls and (excess := _excess(missing, total, threshold)).any():
+        here = np.flatnonzero(counts > removed)
+        score, left = lacks[here] @ excess, (counts - removed)[here]
+        order = np.argsort(-score, kind="stable")
         budget = min(batch, total - min_controls)
-        by_score: dict[float, list[int]] = defaultdict(list)
-        for p, c in remaining.items():
-            if c > 0:
-                s = 0.0
-                for i in range(n_features):
-                    if i in excess and p >> i & 1:
-                        s += excess[i]
-                by_score[s].append(p)
-        for s in sorted(by_score, reverse=True):
-            pats = by_score[s]
-            avail = sum(remaining[p] for p in pats)
-            if avail <= budget:
-                take = {p: remaining[p] for p in pats}
-            elif len(pats) == 1:
-                take = {pats[0]: budget}
-            else:
-                take = split_ties(pats, dict(removed), budget)
-            for p, k in take.items():
-                remaining[p] -= k
-                removed[p] += k
-                budget -= k
-            if budget <= 0:
-                break
-    return dict(removed)
+        last = score[order][np.searchsorted(np.cumsum(left[order]), budget)]
+        take = np.where(score > last, left, 0)
+        tied, budget = here[score == last], budget - int(take.sum())
+        if len(tied) == 1 or (counts - removed)[tied].sum() == budget:
+            take[score == last] = np.minimum(left[score == last], budget)
+        else:
+            def next_rows() -> np.ndarray:
+                return ahead[np.isin(ahead[:, 0], tied) & (ahead[:, 1] > removed[ahead[:, 0]])][:budget]
+
+            rows = next_rows() if known.issuperset(tied.tolist()) else ahead[:0]
+            if len(rows) < budget:
+                ahead, known = first_keys(tied, removed), set(tied.tolist())
+                rows = next_rows()
+            take += np.bincount(rows[:, 0], minlength=len(counts))[here]
+        removed[here] += take
+        missing, total = missing - take @ lacks[here], total - int(take.sum())
+    return removed
 
 
 def _rank_in_pattern(narrow: DataFrame, n: int, rows_per_task: int) -> DataFrame:
@@ -171,47 +185,41 @@ def _rank_in_pattern(narrow: DataFrame, n: int, rows_per_task: int) -> DataFrame
 
 def greedy_removal(matrix: DataFrame, features: Sequence[str], min_controls: int = MIN_CONTROLS,
                    batch: int = REMOVAL_BATCH, threshold: float = CONTROL_THRESHOLD,
-                   rows_per_task: int = ROWS_PER_RANK_TASK) -> DataFrame:
+                   rows_per_task: int = ROWS_PER_RANK_TASK, ahead: int = KEYS_AHEAD) -> DataFrame:
     """Remove the worst controls in batches until no feature exceeds ``threshold`` % missing in controls.
 
     Ties in the score remove smaller ``(subject_id, hadm_id)`` first.  Cases are untouched.
-    Keys are unique.  The loop reads a cached narrow (key, pattern, rank) table; the result
-    is one pass over ``matrix`` joined with per-pattern cut keys (at most ``MAX_PATTERNS`` rows).
+    Keys are unique.  The loop runs on the number of rows of each null pattern, eight bytes per
+    pattern and feature on the driver.  Where patterns tie, it reads the next ``ahead`` keys, so a
+    job serves many batches.  The result is one pass over ``matrix`` joined with per-pattern cut keys.
     """
     spark = matrix.sparkSession
     cols = matrix.columns
     narrow = matrix.filter(F.col("label") != 1).select(*KEY, null_pattern(features).alias("_pat")).cache()
-    # Pattern counts are bounded by MAX_PATTERNS, not by rows; the driver holds only them.
-    pattern_counts = narrow.groupBy("_pat").count().limit(MAX_PATTERNS + 1).collect()
-    if len(pattern_counts) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} distinct null patterns; reduce the feature set before removal")
-    text = {int(r["_pat"], 2) if r["_pat"] else 0: r["_pat"] for r in pattern_counts}
-    counts = {int(r["_pat"], 2) if r["_pat"] else 0: r["count"] for r in pattern_counts}
-    ranked = _rank_in_pattern(narrow, sum(counts.values()), rows_per_task).cache()
-
-    def split_ties(pats: list[int], removed: dict[int, int], budget: int) -> dict[int, int]:
-        # The budget (at most one batch) smallest keys among the remaining rows of tied patterns.
-        done = spark.createDataFrame([(text[p], removed.get(p, 0)) for p in pats], "_pat string, _done long")
-        cand = (ranked.join(F.broadcast(done), "_pat", "inner").filter(F.col("_prank") > F.col("_done"))
-                .orderBy(*KEY).limit(budget).groupBy("_pat").count().collect())
-        return {int(r["_pat"], 2) if r["_pat"] else 0: r["count"] for r in cand}
-
-    removed = _plan_removals(counts, len(features), min_controls, batch, threshold, split_ties)
+    found = narrow.groupBy("_pat").count().orderBy("_pat").toArrow()
+    text, counts = found["_pat"].to_pylist(), found["count"].to_numpy()
+    if not features or counts.sum() <= min_controls:
+        return matrix
+    lacks = np.frombuffer("".join(text).encode(), np.uint8).reshape(len(text), -1) == ord("1")
+    lacks = lacks[:, lacks.any(0)].astype(float)
+    ranked = _rank_in_pattern(narrow, int(counts.sum()), rows_per_task).cache()
+    place = {t: i for i, t in enumerate(text)}
+
+    def first_keys(tied: np.ndarray, removed: np.ndarray) -> np.ndarray:
+        done = spark.createDataFrame([(text[i], int(removed[i])) for i in tied.tolist()], "_pat string, _done long")
+        rows = (ranked.join(bounded_broadcast(done), "_pat").filter(F.col("_prank") > F.col("_done"))
+                .orderBy(*KEY).limit(max(ahead, batch)).select("_pat", "_prank").collect())
+        return np.array([(place[r["_pat"]], r["_prank"]) for r in rows])
+
+    removed = _plan_removals(lacks, counts, min_controls, batch, threshold, first_keys)
     # Per cut pattern: all rows go, or the rows up to the key of rank k.
-    whole = [(text[p], True, None, None) for p, k in removed.items() if k >= counts[p]]
-    part = [(text[p], k) for p, k in removed.items() if 0 < k < counts[p]]
-    last = []
-    if part:
-        want = spark.createDataFrame(part, "_pat string, _k long")
-        last = [(r["_pat"], False, r[KEY[0]], r[KEY[1]]) for r in
-                ranked.join(F.broadcast(want), "_pat", "inner").filter(F.col("_prank") == F.col("_k"))
-                .select("_pat", *KEY).collect()]
-    cut = spark.createDataFrame(whole + last, "_pat string, _all boolean, _s0 long, _s1 long")
-    s0, s1 = F.col(KEY[0]), F.col(KEY[1])
-    after_cut = (s0 > F.col("_s0")) | ((s0 == F.col("_s0")) & (s1 > F.col("_s1")))
+    cut = spark.createDataFrame([(text[i], int(removed[i]), bool(removed[i] == counts[i])) for i in np.flatnonzero(removed).tolist()],
+                                "_pat string, _prank long, _all boolean")
+    last = cut.join(ranked, ["_pat", "_prank"]).select("_pat", "_all", *(F.col(k).alias(f"_{k}") for k in KEY))
+    after_cut = F.struct(*KEY) > F.struct(*(F.col(f"_{k}") for k in KEY))
     keep = (F.col("label") == 1) | F.col("_all").isNull() | (~F.col("_all") & after_cut)
     return (matrix.withColumn("_pat", null_pattern(features))
-            .join(F.broadcast(cut), "_pat", "left").filter(keep).select(*cols))
+            .join(bounded_broadcast(last), "_pat", "left").filter(keep).select(*cols))
 
 
 def usable_features(after: DataFrame, features: Sequence[str], control_threshold: float = CONTROL_THRESHOLD,

@@ -21,10 +21,10 @@ from .tables import KEY, Tables
 COHORT_LISTS: list[tuple[str, int, int]] = [("gold", 1, 0), ("clean", 0, 1), ("silver", -1, 2)]
 
 
-def _all_list_rows(tables: Tables) -> DataFrame:
+def _all_list_rows(tables: Tables, weak_labels: bool = True) -> DataFrame:
     parts = [
         tables.cohort_list(name).select(*KEY).withColumn("_prio", F.lit(prio)).withColumn("_list", F.lit(name))
-        for name, _, prio in COHORT_LISTS
+        for name, label, prio in COHORT_LISTS if weak_labels or label != -1
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -52,13 +52,13 @@ class CohortBuild:
         return self.cohort.groupBy("label", "cohort").count()
 
 
-def build_cohort(tables: Tables) -> CohortBuild:
-    """Resolve the three lists into one labelled table, one row per key.
+def build_cohort(tables: Tables, weak_labels: bool = True) -> CohortBuild:
+    """Resolve the three lists into one labelled table, one row per key; without ``weak_labels`` that list isn't read.
 
     A key in several lists keeps the first label in the order gold, clean,
     silver.  Keys missing from admissions go to ``quarantine``.
     """
-    resolved = _all_list_rows(tables).groupBy(*KEY).agg(F.min("_prio").alias("_prio"))
+    resolved = _all_list_rows(tables, weak_labels).groupBy(*KEY).agg(F.min("_prio").alias("_prio"))
     label, name = _label_of_priority("_prio")
     resolved = resolved.select(*KEY, label.alias("label"), name.alias("cohort"))
     known = admission_keys(tables)
@@ -68,8 +68,8 @@ def build_cohort(tables: Tables) -> CohortBuild:
     )
 
 
-def cohort_build(tables: Tables) -> DataFrame:
-    return build_cohort(tables).cohort
+def cohort_build(tables: Tables, weak_labels: bool = True) -> DataFrame:
+    return build_cohort(tables, weak_labels).cohort
 
 
 def write_cohort(tables: Tables, out_dir: str) -> DataFrame:
