@@ -1,9 +1,4 @@
-"""Model operators on a made-up matrix whose label depends on two known features.
-
-Out-of-fold scores must separate the classes on held-out rows, every row is
-scored exactly once by a model that never saw its patient, and the
-importances must find the informative features.
-"""
+"""Fits, selections and reports on a made-up feature table whose label depends on two known features."""
 
 from __future__ import annotations
 
@@ -11,76 +6,119 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalscope.operators import models as ML
-from vitalscope.operators import rankstats as R
-from vitalscope.operators.folds import group_kfold
+from vitalscope.operators import boosting as B
+from vitalscope.operators.oversample import add_cases
+from vitalscope.operators.search import RANGES, proposals, settings
+from vitalscope.plans import learning as L
+from vitalscope.plans import modelling, selection, study
+from vitalscope.session import run_dir
 
-SMALL = ML.BoostedConfig(max_iter=20, max_depth=3, step_size=0.3, subsampling_rate=1.0, feature_subset="all")
-FEATS = ["signal", "weak", "noise1", "noise2"]
+FEATURES = ["noise1", "noise2", "signal", "weak"]
+SMALL = {"boosted_a": B.Settings(trees=25, depth=3, rate=0.2), "boosted_b": B.Settings(trees=25, depth=3, rate=0.2, leaves=4)}
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    # Made-up feature rows: several admissions per patient, a few missing cells.
-    rng = np.random.default_rng(21)
-    out = []
-    for k in range(240):
-        subject = k // 3
-        signal, weak, n1, n2 = rng.normal(size=4)
-        y = int(signal + 0.5 * weak + rng.normal(scale=0.4) > 0.6)
-        out.append((subject, k, y, float(signal), None if k % 17 == 0 else float(weak), float(n1), float(n2)))
-    df = spark.createDataFrame(out, "subject_id long, hadm_id long, y int, signal double, weak double, "
-                                    "noise1 double, noise2 double")
-    folds = group_kfold(df.select("subject_id", "hadm_id"), "subject_id", 5)
-    return df.join(folds, ["subject_id", "hadm_id"]).cache()
-
-
-def test_oof_scores_every_row_once_and_separates(rows):
-    oof = ML.oof_predict(rows, FEATS, {"a": SMALL}, 5).cache()
-    assert oof.count() == rows.count()
-    assert oof.select("subject_id", "hadm_id").distinct().count() == rows.count()
-    assert oof.groupBy("subject_id").agg(F.countDistinct("fold").alias("k")).filter("k > 1").count() == 0
-    auc = R.auroc(R.ranked(oof, "p_a", "y")).first()["auroc"]
-    assert auc > 0.85
-
-
-def test_a_learnable_signal_gets_many_trees(rows):
-    filled, _ = ML.median_fill(rows, rows.limit(0), FEATS)
-    slow = ML.BoostedConfig(max_iter=70, max_depth=2, step_size=0.05, subsampling_rate=1.0, feature_subset="all")
-    model = ML.fit_boosted(ML.grouped_validation(filled), FEATS, slow, validation_col="_val")
-    assert model.getNumTrees > 20
-
-
-def test_stopping_point_waits_for_its_patience():
-    losses = [1.0, 0.9, 0.95, 0.8, 0.85, 0.81, 0.82, 0.1]
-    assert ML.stopping_point(losses, 3) == (4, True)
-    assert ML.stopping_point(losses, 5) == (8, False)
-    assert ML.stopping_point([0.5], 3) == (1, False)
-
-
-def test_folds_without_cases_to_learn_from_have_no_score(rows):
-    one_fold = rows.withColumn("y", F.when(F.col("fold") == 1, F.col("y")).otherwise(F.lit(0)))
-    oof = ML.oof_predict(one_fold, FEATS, {"a": ML.BoostedConfig(max_iter=2, max_depth=2)}, 5)
-    unscored = [r["fold"] for r in oof.filter("p_a is null").select("fold").distinct().collect()]
-    assert unscored == [1]
-    assert oof.count() == rows.count()
-
-
-def test_permutation_importance_ranks_the_signal_first(rows):
-    filled, _ = ML.median_fill(rows, rows.limit(0), FEATS)
-    model = ML.fit_boosted(filled, FEATS, SMALL)
-    imp = {r["feature"]: r["importance_mean"] for r in ML.permutation_importance(model, filled, FEATS, 3).collect()}
-    assert set(imp) == set(FEATS)
-    assert max(imp, key=imp.get) == "signal"
-    assert imp["signal"] > max(imp["noise1"], imp["noise2"])
-    gain = ML.gain_importance(model, FEATS, rows.sparkSession).orderBy("rank").first()
-    assert gain["feature"] == "signal"
-
-
-def test_stacker_weights_the_informative_score(rows):
-    scored = rows.select("subject_id", "hadm_id", "y", "fold",
-                         (1.0 / (1.0 + F.exp(-F.col("signal")))).alias("p_a"),
-                         (1.0 / (1.0 + F.exp(-F.col("noise1")))).alias("p_b"))
-    model = ML.fit_stacker(scored, ["p_a", "p_b"])
-    coef = model.coefficients.toArray()
-    assert coef[0] > 0 and abs(coef[0]) > abs(coef[1])
+    # Made-up feature rows: several admissions per patient, a few missing cells, one admission without any value.
+    rng, out = np.random.default_rng(21), []
+    for k in range(241):
+        noise1, noise2, signal, weak = rng.normal(5, 1, 4).tolist()
+        label = int(signal + 0.5 * weak + rng.normal(scale=0.3) > 8.1)
+        out.append((k // 3, k, label, noise1, None if k % 9 == 0 else noise2, signal, None if k % 17 == 0 else weak))
+    out[-1] = (*out[-1][:3], None, None, None, None)
+    df = spark.createDataFrame([*out, (500, 500, -1, 1.0, 1.0, 1.0, 1.0)], "subject_id long, hadm_id long, label int, " + ", ".join(f"{f} double" for f in FEATURES))
+    return L.labelled(df)
+
+
+@pytest.fixture(scope="module")
+def oof(rows):
+    scores, thresholds = L.out_of_fold(rows, models=SMALL)
+    return scores.cache(), thresholds.cache()
+
+
+def test_every_row_is_scored_once_without_its_patient(rows, oof):
+    scores, thresholds = oof
+    assert scores.count() == scores.select("hadm_id").distinct().count() == 241
+    assert scores.groupBy("subject_id").agg(F.count_distinct("fold").alias("k")).where("k > 1").isEmpty()
+    folds = L.fold_metrics(scores, thresholds).toPandas()
+    assert (folds.groupby("model").n.sum() == 241).all() and (folds.tp + folds.fn == folds.n_pos).all() and folds.threshold.between(0.1, 0.7).all()
+    assert (folds.groupby("model").auroc.mean() > 0.85).all() and len(folds) == 20
+
+
+def test_held_out_values_change_no_threshold(rows, oof):
+    _, thresholds = oof
+    other = rows.select("subject_id", "hadm_id", "fold", F.when(F.col("fold") == 2, 1 - F.col("y")).otherwise(F.col("y")).alias("y"),
+                        *(F.when(F.col("fold") == 2, F.lit(99.0)).otherwise(F.col(f)).alias(f) for f in FEATURES))
+    _, changed = L.out_of_fold(other, models=SMALL)
+    own = lambda t: {(r.model, r.threshold) for r in t.where("fold = 2").collect()}
+    assert own(changed) == own(thresholds)
+
+
+def test_importances_find_the_signal(rows):
+    gain = selection.gain_importance(rows).where("rank = 1").first()
+    drop = {r.feature: r.importance_mean for r in selection.permutation_importance(rows).collect()}
+    assert gain.feature == max(drop, key=drop.get) == "signal" and set(drop) == set(FEATURES)
+    kept = {r.feature: r.kept for r in selection.select_null_importance(rows).collect()}
+    assert kept["signal"] and selection.null_importances(rows, 3).count() == 12
+
+
+def test_elimination_drops_the_weakest(rows):
+    steps = selection.select_rfe(rows, step=1, min_features=2).orderBy("step").collect()
+    assert steps[0].n_features == 4 and all("signal" in s.features.split(",") for s in steps) and sum(s.best for s in steps) == 1
+    assert {r.feature for r in selection.select_cv(rows, min_features=2).where("kept").collect()} >= {"signal", "weak"}
+
+
+def test_a_saved_model_gives_the_same_scores(spark, rows):
+    fitted = L.fit_all(rows, SMALL)
+    path = run_dir(spark, "saved")
+    L.save(spark, fitted, path)
+    x = np.array([[np.nan, 1, 2, 3], [4, 5, 6, np.nan], [np.nan] * 4])
+    before, after = fitted.scores(x), L.load(spark, path).scores(x)
+    assert before.keys() == after.keys() and all((before[k] == after[k]).all() for k in before)
+
+
+def test_search_improves_on_its_first_trials(spark, rows):
+    found = L.search(rows, ["boosted_b"], trials=3)["boosted_b"]
+    assert len(found) == 3 and all(np.isfinite(score) and score < 0 for _, score in found)
+    assert settings(B.MODEL_B, found[0][0]).trees == found[0][0]["n_estimators"]
+    # Made-up scores with their best at a low rate and deep trees.
+    rate = lambda v: -abs(v["learning_rate"] - 0.02) * 10 - abs(v["max_depth"] - 7)
+    tried = [(v, rate(v)) for v in proposals(RANGES["boosted_a"], [], 40, 1)]
+    later = [rate(v) for v in proposals(RANGES["boosted_a"], tried, 40, 2)]
+    assert np.mean(later) > np.mean([s for _, s in tried]) + 0.5
+
+
+def test_report_follows_from_the_written_scores(spark, rows):
+    out = run_dir(spark, "report")
+    report = {(r.model, r.metric): r.value for r in study.model_report(rows, out).collect()}
+    scores = spark.read.parquet(f"{out}/scores").toPandas()
+    for model in L.MODELS:
+        p, y = scores[model].to_numpy(), scores.label.to_numpy()
+        assert abs(report[model, "brier"] - ((p - y)**2).mean()) < 1e-9 and report[model, "tp"] == ((p >= report[model, "threshold"]) & (y == 1)).sum()
+        wins = (p[y == 1][:, None] > p[y == 0]).mean() + (p[y == 1][:, None] == p[y == 0]).mean() / 2
+        assert abs(report[model, "auroc"] - wins) < 1e-9
+        assert report[model, "tp"] + report[model, "fn"] == y.sum()
+    assert report["boosted_a", "delong_p"] == report["boosted_b", "delong_p"]
+
+
+def test_explanations_add_up_to_the_margin(spark, rows):
+    table = study.explanation_report(rows, run_dir(spark, "explained")).toPandas()
+    sums = table.groupby(["model", "hadm_id"]).agg(c=("contribution", "sum"), base=("base_value", "first"), margin=("margin", "first"))
+    assert np.allclose(sums.c + sums.base, sums.margin) and table.groupby("model").base_value.nunique().eq(1).all()
+
+
+def test_synthetic_cases_balance_the_rows_to_learn_from():
+    rng = np.random.default_rng(0)
+    for adaptive in (False, True):
+        b = {"z": rng.normal(size=(60, 3)), "y": (np.arange(60) < 12).astype(float), "key": np.stack([np.arange(60)] * 2, 1), "fold": np.arange(60) % 5}
+        case, learns = b["z"][:12].copy(), np.arange(60) % 5 != 1
+        add_cases(b, learns, adaptive)
+        made = b["z"][60:]
+        assert abs(len(made) - (learns.sum() - 2 * learns[:12].sum())) <= (10 if adaptive else 0) and (b["y"][60:] == 1).all()
+        assert (made >= case.min(0)).all() and (made <= case.max(0)).all() and len(np.unique(b["key"], axis=0)) == len(b["key"])
+
+
+def test_stacking_weighs_the_informative_score(rows):
+    scores = rows.select("subject_id", "hadm_id", "y", "fold", *((1 / (1 + F.exp(5 - F.coalesce(f, F.lit(5.0))))).alias(n) for n, f in (("boosted_a", "signal"), ("boosted_b", "noise1"))))
+    weight = {r.score: r.weight for r in modelling.fit_stacker(scores).collect()}
+    assert weight["boosted_a"] > 1 > abs(weight["boosted_b"])

@@ -44,6 +44,9 @@ class Held:
     def __init__(self, block: Block) -> None:
         self.block = block
 
+    def copy(self) -> Held:
+        return Held(dict(self.block))
+
     def apply(self, change: Callable[[Block], None]) -> None:
         change(self.block)
 
@@ -57,6 +60,11 @@ class Spread:
     def __init__(self, rows: DataFrame) -> None:
         self.rows, self.changes = rows, []
 
+    def copy(self) -> Spread:
+        out = Spread(self.rows)
+        out.changes = list(self.changes)
+        return out
+
     def _blocks(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]:
         changes = list(self.changes)
 

@@ -48,6 +48,11 @@ class Preparation:
             self._fill(z, missing, step)
         return z
 
+    def in_own_units(self, x: np.ndarray, z: np.ndarray) -> np.ndarray:
+        """Values of the kept features: as measured, or where they were missing as filled in ``z``."""
+        known = x[:, self.kept]
+        return np.where(np.isnan(known), np.maximum(z * self.scale + self.mean, 0.0), known)
+
     @property
     def kept_features(self) -> list[str]:
         return [self.features[i] for i in self.kept]

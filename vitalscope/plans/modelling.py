@@ -1,203 +1,69 @@
-"""Risk models on the feature matrix: preprocessing, fits, selection, search, evaluation.
+"""Risk models on the labelled cohort: preprocessing, fits, search, selection and evaluation.
 
-Rows are the labelled cohort admissions (cases 1, controls 0) with the ten
-lookback variables; folds group admissions of one patient together
-(``group_kfold``).  Every step works on DataFrames; loops over folds, trials
-and selection steps run on the driver and launch distributed fits.
+Rows are the cohort's cases and controls with their engineered lookback features; folds
+keep the admissions of one patient together.  Fits are those of ``learning``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.items import VARIABLES
+from ..operators import boosting as B
 from ..operators import missing as M
-from ..operators import models as ML
-from ..operators import rankstats as R
-from ..operators.folds import group_kfold
+from ..operators.blocks import LargeTable, SmallTable, each
+from ..operators.compare import to_long
 from ..operators.impute import mice
-from ..operators.resample import smote
+from ..operators.oversample import add_cases
+from ..operators.search import TRIALS, settings
 from ..session import run_dir
+from ..sources.cohort import cohort_build
 from ..sources.sinks import write_table
 from ..sources.tables import KEY, Tables
-from .diagnostics import select_by_importance
+from . import selection
 from .extraction import lookback_measurements
 from .features import binned_stats, entity_features, wide_derived
-from .scoring import TARGET_RECALL, _choices, _curve_with_fbeta, blend_weight_search, cv_summary
+from .learning import MODELS, best_trials, explained, feature_names, fit_all, labelled, logistic_weights, out_of_fold, save, scored, search, stacking_weights, trial_table
+from .scoring import blend_weight_search, cv_detail_long, cv_summary
 
-N_FOLDS = 5
-SELECTION_FOLDS = 3
-MIN_FEATURES = 10
-NULL_RUNS = 5
-NULL_PERCENTILE = 0.95
-SEARCH_TRIALS = 4
 
+def fitted_scores(rows: DataFrame, models: dict[str, B.Settings]) -> DataFrame:
+    """Every row scored by models fitted on all rows."""
+    return scored(rows, {None: fit_all(rows, models)}, feature_names(rows), [*KEY, "y"])
 
-def model_rows(matrix: DataFrame, k: int = N_FOLDS) -> DataFrame:
-    """Labelled rows (y, fold) of the feature matrix; folds grouped by patient."""
-    rows = matrix.filter(F.col("label").isin(0, 1)).withColumn("y", F.col("label").cast("int"))
-    folds = group_kfold(rows.select(*KEY), "subject_id", k)
-    return rows.join(folds, KEY, "inner").select(*KEY, "y", "fold", *[c for c in matrix.columns
-                                                                     if c not in (*KEY, "label", "y", "fold")])
 
+def fit_boosted_b(rows: DataFrame, trials: int = TRIALS) -> DataFrame:
+    """The leaf-wise model with the parameters of its best trial."""
+    values, _ = best_trials(search(rows, ["boosted_b"], trials))["boosted_b"]
+    return fitted_scores(rows, {"boosted_b": settings(B.MODEL_B, values)})
 
-def _filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    filled, _ = ML.median_fill(rows, rows.limit(0), features)
-    return filled
 
+def fit_stacker(oof: DataFrame, names: Sequence[str] = tuple(MODELS)) -> DataFrame:
+    """Constant and weights of the logistic model on the out-of-fold scores."""
+    table, = each(oof.select(*KEY, "y", "fold", *names), names, lambda t, _: _stacked(t, names), [None])
+    return oof.sparkSession.createDataFrame(list(zip(["(intercept)", *names], table)), "score string, weight double")
 
-def _fit(data: DataFrame, features: Sequence[str], cfg: ML.BoostedConfig = ML.CONFIG_A,
-         held_out: int | None = None, seed: int = ML.SEED, folds: int = N_FOLDS):
-    """Fit with early stopping on one training fold: the fold after ``held_out``, else the last."""
-    val = (held_out + 1) % folds if held_out is not None else folds - 1
-    return ML.fit_boosted(data.withColumn("_val", F.col("fold") == F.lit(val)), features, cfg,
-                          validation_col="_val", seed=seed)
 
+def _stacked(table: SmallTable | LargeTable, names: Sequence[str]) -> list[float]:
+    rows = table.rows(lambda fold: fold >= 0)
+    rows.apply(lambda b: b.update({n: b["x"][:, i] for i, n in enumerate(names)}))
+    return stacking_weights(rows, names).tolist()
 
-def fit_boosted_a(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Depth-wise model with class weight, early stopping on the last grouped fold."""
-    data = ML.grouped_validation(_filled(rows, features), "fold", N_FOLDS)
-    model = ML.fit_boosted(data, features, ML.CONFIG_A, validation_col="_val")
-    return ML.score(model, data, features).select(*KEY, "y", "fold", F.col("_val").alias("is_validation"), "p")
 
+def param_search(rows: DataFrame, trials: int = TRIALS) -> DataFrame:
+    """Every trial of both models, a row per parameter; ``best`` marks each model's best trial."""
+    table = trial_table(rows.sparkSession, search(rows, trials=trials))
+    place = F.dense_rank().over(Window.partitionBy("model").orderBy(F.desc("cv_score"), "trial"))
+    return table.withColumn("best", place == 1)
 
-def fit_boosted_b(rows: DataFrame, features: Sequence[str],
-                  cfg: ML.BoostedConfig = ML.CONFIG_B) -> DataFrame:
-    """Second model (20 rows per leaf), early stopping on the last grouped fold."""
-    data = ML.grouped_validation(_filled(rows, features), "fold", N_FOLDS)
-    model = ML.fit_boosted(data, features, cfg, validation_col="_val")
-    return ML.score(model, data, features).select(*KEY, "y", "fold", F.col("_val").alias("is_validation"), "p")
 
-
-def oof_predict(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return ML.oof_predict(rows, features, {"a": ML.CONFIG_A, "b": ML.CONFIG_B}, N_FOLDS)
-
-
-def fit_stacker(oof: DataFrame) -> DataFrame:
-    model = ML.fit_stacker(oof, ["p_a", "p_b"])
-    return ML.score(model, oof.dropna(subset=["p_a", "p_b"]), ["p_a", "p_b"], "p_stack").select(*KEY, "y", "fold", "p_a", "p_b", "p_stack")
-
-
-def gain_importance(rows: DataFrame, features: Sequence[str], folds: int = N_FOLDS) -> DataFrame:
-    data = _filled(rows, features)
-    return ML.gain_importance(_fit(data, features, folds=folds), features, rows.sparkSession)
-
-
-def perm_importance(rows: DataFrame, features: Sequence[str], repeats: int = 5) -> DataFrame:
-    data = _filled(rows, features).cache()
-    model = _fit(data, features)
-    return ML.permutation_importance(model, data, features, repeats)
-
-
-def select_cv(rows: DataFrame, features: Sequence[str], folds: int = SELECTION_FOLDS,
-              min_features: int = MIN_FEATURES) -> DataFrame:
-    """Permutation importance on up to three held-out folds, averaged, then threshold selection."""
-    def importance(f: int) -> DataFrame:
-        train, test = ML.median_fill(rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f), features)
-        model = _fit(train, features, held_out=f, seed=ML.SEED + f)
-        imp = ML.permutation_importance(model, test, features)
-        return imp.select("feature", F.col("importance_mean").alias("importance"), F.lit(f).alias("fold"))
-
-    allf = reduce(DataFrame.unionByName, ML.in_parallel(rows.sparkSession, importance, range(min(folds, N_FOLDS))))
-    avg = allf.groupBy("feature").agg(F.avg(F.coalesce("importance", F.lit(0.0))).alias("mean_importance"))
-    return select_by_importance(avg, 0.0, min_features)
-
-
-def _cv_average_precision(rows: DataFrame, features: Sequence[str], folds: int) -> float:
-    sub = rows.filter(F.col("fold") < folds)
-    oof = ML.oof_predict(sub, features, {"a": ML.CONFIG_A}, folds).dropna(subset=["p_a"])
-    ap = R.avg_precision(R.ranked(oof, "p_a", "y", ["fold"]), ["fold"]).agg(F.avg("avg_precision")).first()[0]
-    return float(ap) if ap is not None else 0.0
-
-
-def select_rfe(rows: DataFrame, features: Sequence[str], step: int = 5,
-               min_features: int = MIN_FEATURES, tolerance: float = 0.01, folds: int = SELECTION_FOLDS) -> DataFrame:
-    """Recursive elimination by gain importance, tracking grouped-CV average precision."""
-    spark = rows.sparkSession
-    rows = rows.withColumn("fold", F.col("fold") % folds).cache()
-    current = list(features)
-    history = []
-    best = -1.0
-    while True:
-        ap = _cv_average_precision(rows, current, folds)
-        history.append((len(history), len(current), ",".join(current), ap))
-        if ap < best - tolerance:
-            break
-        best = max(best, ap)
-        if len(current) - step < min_features:
-            break
-        imp = gain_importance(rows, current, folds).orderBy("importance", "feature").limit(step).collect()
-        drop = {r["feature"] for r in imp}
-        current = [f for f in current if f not in drop]
-    df = spark.createDataFrame(history, "step int, n_features int, features string, cv_ap double")
-    # One row per elimination step: a bounded table, so a global ranking is cheap.
-    w = Window.orderBy(F.desc("cv_ap"), "n_features")
-    ranked = df.withColumn("_r", F.row_number().over(w))
-    return ranked.select("step", "n_features", "features", "cv_ap", (F.col("_r") == 1).alias("best"))
-
-
-def null_importances(rows: DataFrame, features: Sequence[str], runs: int = NULL_RUNS) -> DataFrame:
-    """Gain importances of models fitted on label-shuffled rows, one row per (run, feature)."""
-    data = _filled(rows, features).cache()
-
-    def importance(run: int) -> DataFrame:
-        shuffled = ML.shuffle_column(data, "y", ML.SEED + 1000 + run)
-        return gain_importance(shuffled, features).select(F.lit(run).alias("run"), "feature", "importance")
-
-    return reduce(DataFrame.unionByName, ML.in_parallel(rows.sparkSession, importance, range(runs)))
-
-
-def null_stats(null_imp: DataFrame, q: float = NULL_PERCENTILE) -> DataFrame:
-    return null_imp.groupBy("feature").agg(
-        F.avg("importance").alias("null_importance_mean"), F.stddev_samp("importance").alias("null_importance_std"),
-        F.percentile("importance", q).alias("null_importance_pct"))
-
-
-def importance_join(real: DataFrame, stats: DataFrame) -> DataFrame:
-    j = real.select("feature", F.col("importance").alias("real_importance")).join(stats, "feature", "inner")
-    return j.withColumn("spurious", F.col("real_importance") <= F.col("null_importance_pct"))
-
-
-def select_null_importance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    joined = importance_join(gain_importance(rows, features), null_stats(null_importances(rows, features)))
-    return joined.select("feature", "real_importance", "null_importance_pct", (~F.col("spurious")).alias("kept"))
-
-
-def param_search(rows: DataFrame, features: Sequence[str], trials: int = SEARCH_TRIALS,
-                 folds: int = SELECTION_FOLDS) -> DataFrame:
-    """Seeded random search; score = recall + 0.5 precision at the target-recall threshold of OOF scores."""
-    spark = rows.sparkSession
-    sub = rows.withColumn("fold", F.col("fold") % folds).cache()
-
-    def trial(numbered: tuple[int, ML.BoostedConfig]) -> tuple:
-        t, cfg = numbered
-        oof = ML.oof_predict(sub, features, {"t": cfg}, folds).dropna(subset=["p_t"]).cache()
-        curve = _curve_with_fbeta(oof, "p_t")
-        ch = _choices(curve, TARGET_RECALL).select(F.col("target_recall").alias("_tr"))
-        sc = curve.join(F.broadcast(ch), F.col("thr") == F.col("_tr")).agg(
-            F.first(F.col("rec") + 0.5 * F.col("prec")).alias("s")).first()["s"]
-        au = R.auroc(R.ranked(oof, "p_t", "y")).first()["auroc"]
-        oof.unpersist()
-        return (t, cfg.max_iter, cfg.max_depth, cfg.step_size, cfg.subsampling_rate,
-                float(cfg.feature_subset), cfg.min_instances_per_node, cfg.pos_weight_multiplier,
-                float(sc) if sc is not None else None, au)
-
-    results = ML.in_parallel(spark, trial, enumerate(ML.random_configs(trials)))
-    df = spark.createDataFrame(results, "trial int, max_iter int, max_depth int, step_size double, "
-                                        "subsampling_rate double, feature_subset double, min_instances int, "
-                                        "pos_weight_multiplier double, score double, auroc double")
-    w = Window.orderBy(F.desc_nulls_last("score"), "trial")
-    return df.withColumn("best", F.row_number().over(w) == 1)
-
-
-def local_attribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    data = _filled(rows, features)
-    model = _fit(data, features)
-    return ML.tree_attributions(model, data, features)
+def local_attribution(rows: DataFrame) -> DataFrame:
+    """Exact Shapley values of every row and kept feature for the depth-wise model."""
+    return explained(rows, fit_all(rows, {"boosted_a": B.MODEL_A}), feature_names(rows)).drop("model")
 
 
 def attribution_ranking(attr: DataFrame) -> DataFrame:
@@ -215,28 +81,27 @@ def binned_matrix(tables: Tables) -> tuple[DataFrame, list[str]]:
                                                     F.first("min_value").alias("min"),
                                                     F.first("max_value").alias("max"))
     names = [f"{c}_{s}" for c in cells for s in ("mean", "min", "max")]
-    from ..sources.cohort import cohort_build
     return cohort_build(tables).select(*KEY, "label").join(wide, KEY, "left"), names
 
 
 def fit_baseline_lr(tables: Tables) -> DataFrame:
-    """Median impute, standardise, oversample and fit an L2 logistic regression; return coefficients."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
+    """Fill with medians, standardise, oversample cases and fit a logistic regression; return its coefficients."""
     matrix, names = binned_matrix(tables)
-    rows = matrix.filter(F.col("label").isin(0, 1))
-    filled = _filled(rows, names)
-    stats = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in names], *[F.stddev_pop(c).alias(f"s_{c}") for c in names])
-    scaled = filled.crossJoin(F.broadcast(stats)).select(
-        *KEY, "label", *[F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}"))
-                         .otherwise(F.lit(0.0)).alias(c) for c in names])
-    balanced = smote(scaled, "hadm_id", names)
-    data = VectorAssembler(inputCols=names, outputCol="features").transform(
-        balanced.withColumn("y", F.col("label").cast("double")))
-    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=1.0 / max(data.count(), 1),
-                            elasticNetParam=0.0, standardization=False).fit(data)
-    coefs = [(n, float(c)) for n, c in zip(names, lr.coefficients.toArray())] + [("(intercept)", float(lr.intercept))]
-    return rows.sparkSession.createDataFrame(coefs, "feature string, coefficient double")
+    rows = labelled(matrix)
+    medians = {r["feature"]: r["m"] for r in to_long(rows, [], names).groupBy("feature").agg(F.median("value").alias("m")).collect()}
+    fill = np.array([medians[n] if medians[n] is not None else 0.0 for n in names])
+
+    def fit(table: SmallTable | LargeTable, _: None) -> list[float]:
+        part = table.rows(lambda fold: fold >= 0)
+        part.apply(lambda b: b.update(z=np.where(np.isnan(b["x"]), fill, b["x"])))
+        n, total = part.total(lambda b: np.stack([np.full(len(names), len(b["z"])), b["z"].sum(0)]))
+        spread = np.sqrt(part.total(lambda b: ((b["z"] - total / n)**2).sum(0)) / n)
+        part.apply(lambda b: b.update(z=(b["z"] - total / n) / np.where(spread > 0, spread, 1.0)))
+        part.apply(lambda b: add_cases(b, np.ones(len(b["y"]), bool)))
+        return logistic_weights(part, lambda b: b["z"]).tolist()
+
+    intercept, *weights = each(rows, names, fit, [None])[0]
+    return rows.sparkSession.createDataFrame([*zip(names, weights), ("(intercept)", intercept)], "feature string, coefficient double")
 
 
 def engineered_features(tables: Tables) -> tuple[DataFrame, list[str]]:
@@ -272,108 +137,87 @@ def final_impute(treated: DataFrame, selected: Sequence[str]) -> DataFrame:
     return mice(rows, KEY, list(selected), n_imputations=1, floor=None, noise=False)
 
 
-def train_evaluate(tables: Tables, out_dir: str | None = None) -> DataFrame:
-    """Preprocess, select, tune, score out of fold with two models, blend, evaluate per fold."""
-    matrix, names = engineered_features(tables)
-    pre = preprocess_features(matrix, names).cache()
-    features = [c for c in pre.columns if c not in (*KEY, "label")]
-    rows = model_rows(pre).cache()
-    kept = [r["feature"] for r in select_cv(rows, features, min_features=min(MIN_FEATURES, len(features)))
-            .filter("kept").collect()]
-    search = param_search(rows, kept, trials=2)
-    best = search.filter("best").first()
-    tuned = ML.BoostedConfig(max_iter=best["max_iter"], max_depth=best["max_depth"], step_size=best["step_size"],
-                             subsampling_rate=best["subsampling_rate"], feature_subset=f"{best['feature_subset']:.2f}",
-                             min_instances_per_node=best["min_instances"],
-                             pos_weight_multiplier=best["pos_weight_multiplier"])
-    oof = ML.oof_predict(rows, kept, {"a": tuned, "b": ML.CONFIG_B}, N_FOLDS).dropna(subset=["p_a", "p_b"]).cache()
-    # Blend weight of the two scores by out-of-fold AUROC (first best on the 0.01 grid).
-    weights = blend_weight_search(oof, "p_a", "p_b").cache()
-    w = float(weights.filter("best").first()["w"])
-    oof = oof.withColumn("p_vote", (F.col("p_a") + F.col("p_b")) / 2) \
-             .withColumn("p_blend", F.lit(w) * F.col("p_a") + F.lit(1.0 - w) * F.col("p_b"))
-    long = oof.unpivot([*KEY, "y", "fold"], ["p_a", "p_b", "p_vote", "p_blend"], "model", "score")
-    cum = R.ranked(long, "score", "y", ["model", "fold"])
-    a = R.auroc(cum, ["model", "fold"]).select("model", "fold", F.lit("auroc").alias("metric"),
-                                               F.col("auroc").alias("value"))
-    p = R.avg_precision(cum, ["model", "fold"]).select("model", "fold", F.lit("avg_precision").alias("metric"),
-                                                       F.col("avg_precision").alias("value"))
-    detail = a.unionByName(p)
-    summary = cv_summary(detail)
-    if not out_dir:
-        return summary
-    selected = rows.sparkSession.createDataFrame([(f,) for f in kept], "feature string")
-    write_table(selected, f"{out_dir}/selected_features")
-    write_table(search, f"{out_dir}/search_trials")
-    write_table(weights, f"{out_dir}/blend_weights")
-    write_table(oof, f"{out_dir}/oof_scores")
-    write_table(detail, f"{out_dir}/cv_detail")
-    return rows.sparkSession.read.parquet(write_table(summary, f"{out_dir}/cv_summary"))
+def train_evaluate(rows: DataFrame, out_dir: str, trials: int = TRIALS) -> DataFrame:
+    """Select features, tune both models, score every row out of fold, blend and evaluate per fold; writes each result."""
+    spark = rows.sparkSession
+    chosen = spark.read.parquet(write_table(selection.select_cv(rows), f"{out_dir}/selected_features"))
+    kept = [r["feature"] for r in chosen.filter("kept").collect()]
+    rows = rows.select(*KEY, "y", "fold", *kept)
+    found = search(rows, trials=trials)
+    write_table(trial_table(spark, found), f"{out_dir}/search_trials")
+    tuned = {name: settings(MODELS[name], values) for name, (values, _) in best_trials(found).items()}
+    save(spark, fit_all(rows, tuned), f"{out_dir}/models")
+    oof, _ = out_of_fold(rows, models=tuned)
+    weights = spark.read.parquet(write_table(blend_weight_search(oof, *tuned), f"{out_dir}/blend_weights"))
+    best = weights.filter("best").first()
+    w = float(best["w"]) if best else 0.5
+    a, b = (F.col(name) for name in tuned)
+    oof = spark.read.parquet(write_table(oof.withColumn("blend", w * a + (1 - w) * b), f"{out_dir}/oof_scores"))
+    detail = spark.read.parquet(write_table(cv_detail_long(oof, [*tuned, "soft_vote", "stacking", "blend"]), f"{out_dir}/cv_detail"))
+    return spark.read.parquet(write_table(cv_summary(detail), f"{out_dir}/cv_summary"))
 
 
 # --- (spark, folder) entry points --------------------------------------------
-def _rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Labelled, preprocessed engineered features with grouped folds, and the feature names."""
-    matrix, names = engineered_features(Tables(spark, root))
-    rows = model_rows(preprocess_features(matrix, names)).cache()
-    return rows, [c for c in rows.columns if c not in (*KEY, "y", "fold")]
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort's cases and controls with engineered features and folds."""
+    return labelled(engineered_features(Tables(spark, root))[0])
 
 
 def run_fit_boosted_a(spark, root):
-    return fit_boosted_a(*_rows(spark, root))
+    return fitted_scores(_rows(spark, root), {"boosted_a": B.MODEL_A})
 
 
 def run_fit_boosted_b(spark, root):
-    return fit_boosted_b(*_rows(spark, root))
+    return fit_boosted_b(_rows(spark, root))
 
 
 def run_oof_predict(spark, root):
-    return oof_predict(*_rows(spark, root))
+    return out_of_fold(_rows(spark, root))[0]
 
 
 def run_fit_stacker(spark, root):
-    return fit_stacker(oof_predict(*_rows(spark, root)).cache())
+    return fit_stacker(out_of_fold(_rows(spark, root))[0])
 
 
 def run_gain_importance(spark, root):
-    return gain_importance(*_rows(spark, root))
+    return selection.gain_importance(_rows(spark, root))
 
 
 def run_perm_importance(spark, root):
-    return perm_importance(*_rows(spark, root))
+    return selection.permutation_importance(_rows(spark, root)).drop("fold")
 
 
 def run_select_cv(spark, root):
-    return select_cv(*_rows(spark, root))
+    return selection.select_cv(_rows(spark, root))
 
 
 def run_select_rfe(spark, root):
-    return select_rfe(*_rows(spark, root))
+    return selection.select_rfe(_rows(spark, root))
 
 
 def run_null_stats(spark, root):
-    return null_stats(null_importances(*_rows(spark, root)))
+    return selection.null_stats(selection.null_importances(_rows(spark, root)))
 
 
 def run_importance_join(spark, root):
-    rows, feats = _rows(spark, root)
-    return importance_join(gain_importance(rows, feats), null_stats(null_importances(rows, feats)))
+    rows = _rows(spark, root)
+    return selection.importance_join(selection.gain_importance(rows), selection.null_stats(selection.null_importances(rows)))
 
 
 def run_select_null_importance(spark, root):
-    return select_null_importance(*_rows(spark, root))
+    return selection.select_null_importance(_rows(spark, root))
 
 
 def run_param_search(spark, root):
-    return param_search(*_rows(spark, root))
+    return param_search(_rows(spark, root))
 
 
 def run_local_attribution(spark, root):
-    return local_attribution(*_rows(spark, root))
+    return local_attribution(_rows(spark, root))
 
 
 def run_attribution_ranking(spark, root):
-    return attribution_ranking(local_attribution(*_rows(spark, root)))
+    return attribution_ranking(local_attribution(_rows(spark, root)))
 
 
 def run_fit_baseline_lr(spark, root):
@@ -385,11 +229,10 @@ def run_mice_impute(spark, root):
 
 
 def run_final_impute(spark, root):
-    rows, feats = _rows(spark, root)
-    kept = [r["feature"] for r in select_cv(rows, feats).filter("kept").collect()]
     matrix, names = engineered_features(Tables(spark, root))
-    treated, _ = missing_treated(matrix, names)
-    return final_impute(treated, kept)
+    kept = {r["feature"] for r in selection.select_cv(labelled(matrix)).filter("kept").collect()}
+    treated, usable = missing_treated(matrix, names)
+    return final_impute(treated, [f for f in usable if f in kept])
 
 
 def run_preprocess_features(spark, root):
@@ -397,5 +240,4 @@ def run_preprocess_features(spark, root):
 
 
 def run_train_evaluate(spark, root):
-    """Writes its tables under a new folder of the shared folder; returns the fold summary."""
-    return train_evaluate(Tables(spark, root), run_dir(spark, "train_evaluate"))
+    return train_evaluate(_rows(spark, root), run_dir(spark, "train_evaluate"))
