@@ -114,6 +114,15 @@ def test_packing_places_every_id_once(docs, texts, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_special_tokens_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["End.<|endoftext|>Start", "<|startoftext|>", "a <|ENDOFTEXT|> b<|endoftext|><|endoftext|>'s", "日本<|endoftext|>語 x", "<|endoftext|", None]
+    want = [np.array(Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert packing.WordTokenizer(path).ids(texts) == want
+
+
 def test_mix_meets_its_targets_and_repeats_itself(docs, texts, empty):
     got = mixing.mix(docs).collect()
     assert {r.doc_id: r["size"] for r in got} == {k: len(words_of(t)) for k, t in texts.items()}

@@ -32,10 +32,10 @@ _PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
 _MARK = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z\xdf-\xf6\xf8-\xff].)")
 
 
-def _words(text: str | None) -> list[str]:
+def _words(text: str) -> list[str]:
     """Parts of a text that the tokenizer never joins; in Latin-1 texts, marks stand apart from words."""
     try:
-        folded = _MARK.sub(rb" \g<0>", (text or "").encode("latin-1").translate(_FOLD)).decode("latin-1")
+        folded = _MARK.sub(rb" \g<0>", text.encode("latin-1").translate(_FOLD)).decode("latin-1")
     except UnicodeEncodeError:
         folded = text.replace("\n", " ")
     return folded.split(" ")
@@ -54,12 +54,23 @@ class WordTokenizer:
 
         self.encode, letters = Tokenizer.from_file(path).encode_batch_fast, Tokenizer.from_file(path)
         letters.normalizer = None
-        letters.pre_tokenizer = pre.Sequence([pre.WhitespaceSplit(), pre.ByteLevel(add_prefix_space=False, use_regex=False)])
+        letters.pre_tokenizer = pre.CharDelimiterSplit(" ")
+        # The vocabulary spells letters beyond ASCII by their bytes.
+        by_bytes = pre.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {c: by_bytes(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.encode_letters = letters.encode_batch_fast
         vocabulary = letters.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known = {"": b""}
+        # Special tokens of the vocabulary are found in the text before anything else.
+        self.special = {t.content: array("I", [i]).tobytes() for i, t in letters.get_added_tokens_decoder().items()}
+        self.split = re.compile("(%s)" % "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))).split if self.special else None
+        self.known = {"": b""} | self.special
+
+    def _parts(self, text: str | None) -> list[str]:
+        if not text or not self.special or not any(s in text for s in self.special):
+            return _words(text or "")
+        return [w for part in self.split(text) for w in ([part] if part in self.special else _words(part))]
 
     def _learn(self, words: list[str]) -> None:
         for w, e in zip(words, self.encode(words, add_special_tokens=False)):
@@ -67,7 +78,7 @@ class WordTokenizer:
 
     def _learn_plain(self, words: list[str]) -> None:
         """Encode the words as one text; only a word's last token has the end mark."""
-        ids = np.array(self.encode_letters([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self.encode_letters([" ".join(words).translate(self.spelled)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
         if len(ends) != len(words):  # the vocabulary lacks a letter's end form
             return self._learn(words)
@@ -77,14 +88,15 @@ class WordTokenizer:
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        words = list(map(_words, texts))
-        new = set().union(*words).difference(self.known)
+            self.known = {"": b""} | self.special
+        words = list(map(self._parts, texts))
+        found = [list(map(self.known.get, x)) for x in words]
+        new = {w for x, ids in zip(words, found) if None in ids for w, i in zip(x, ids) if i is None}
         plain = list(filter(_PLAIN.fullmatch, new))
         for learn, part in ((self._learn_plain, plain), (self._learn, list(new.difference(plain)))):
             for at in range(0, len(part), 4096):
                 learn(part[at:at + 4096])
-        return [b"".join(map(self.known.__getitem__, x)) for x in words]
+        return [b"".join([self.known[w] if i is None else i for w, i in zip(x, ids)] if None in ids else ids) for x, ids in zip(words, found)]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
