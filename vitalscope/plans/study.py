@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -195,6 +196,28 @@ def external_validation(rows: DataFrame, tables: Tables, out_dir: str) -> DataFr
     return out
 
 
+def subgroups(tables: Tables) -> DataFrame:
+    """``(key, attribute, subgroup)``: the groups that an admission belongs to; case and outer blanks don't matter."""
+    clean = lambda c: F.upper(F.trim(F.col(c)))
+    code = F.concat(F.lit("ICD"), F.col("icd_version").cast("string"), F.lit(":"), F.substring(F.replace(clean("icd_code"), F.lit("."), F.lit("")), 1, 3))
+    parts = [tables.admissions.select(*KEY, F.lit(a).alias("attribute"), clean(a).alias("subgroup")) for a in ("admission_type", "insurance")]
+    parts.append(tables.read("icustays").select(*KEY, F.lit("first_careunit").alias("attribute"), clean("first_careunit").alias("subgroup")))
+    parts.append(tables.read("diagnoses_icd").select(*KEY, F.lit("diagnosis").alias("attribute"), code.alias("subgroup")))
+    return reduce(DataFrame.unionByName, parts).where("subgroup is not null").distinct()
+
+
+def subgroup_report(validated: DataFrame, tables: Tables) -> DataFrame:
+    """Recall, false alarms and rank accuracy of a validated model, overall and per subgroup."""
+    by = ["attribute", "subgroup"]
+    rows = validated.join(subgroups(tables), KEY).select(*by, "y", "score", "alarm").unionByName(
+        validated.select(F.lit("all").alias("attribute"), F.lit("ALL").alias("subgroup"), "y", "score", "alarm"))
+    share = lambda y: F.try_divide(F.count_if(F.col("alarm") & (F.col("y") == y)).cast("double"), F.count_if(F.col("y") == y))
+    counts = rows.groupBy(*by).agg(F.count("*").alias("n"), F.count_if(F.col("y") == 1).alias("n_pos"), share(1).alias("recall"), share(0).alias("false_alarm_rate"),
+                                   F.avg("score").alias("mean_score"))
+    ranks = R.auroc(R.ranked(rows, "score", "y", by), by).select(*by, "auroc")
+    return counts.join(ranks, by, "left").select(*by, "n", "n_pos", "recall", "false_alarm_rate", "auroc", "mean_score")
+
+
 def stay_measurements(tables: Tables) -> DataFrame:
     """Each measurement once for every full hour, from the third after admission to the unit, whose three-hour lookback holds it.
 
@@ -301,6 +324,11 @@ def run_external_validation(spark, root):
     return external_validation(_rows(spark, root), Tables(spark, root), run_dir(spark, "external_validation"))
 
 
+def run_subgroup_report(spark, root):
+    tables = Tables(spark, root)
+    return subgroup_report(external_validation(study_rows(tables), tables, run_dir(spark, "subgroup_report")), tables)
+
+
 def run_early_warning_replay(spark, root):
     return early_warning_replay(_rows(spark, root), Tables(spark, root), run_dir(spark, "early_warning_replay"))
 
