@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -173,7 +174,7 @@ def test_pseudonyms_keep_format_and_links(spark):
     df = spark.createDataFrame([(1, text), (2, "4111111111111111"), (3, None), (4, "")], "doc_id int, text string")
     got = {r.doc_id: r for r in pseudonyms.pseudonymise(df, "secret").collect()}
     shape = lambda t: re.sub(r"\d", "9", re.sub(r"\d+\.\d+\.\d+\.\d+", "ip", re.sub(r"[a-z]+\.\d\d@", "mail@", t)))
-    assert shape(got[1].text) == shape(text) and tuple(got[1].replaced) == (1, 1, 1, 1, 1) and "2021-02-29" in got[1].text
+    assert shape(got[1].text) == shape(text) and {k: n for k, n in got[1].replaced.asDict().items() if n} == dict.fromkeys(["email", "address", "date", "phone", "card"], 1) and "2021-02-29" in got[1].text
     assert re.sub(r"\D", "", got[1].text[5:24]) == got[2].text != "4111111111111111"
     assert (got[3].text, got[4].text) == (None, "")
     assert sorted(pseudonyms.permute(v, 97, b"k", "x") for v in range(97)) == list(range(97))
@@ -253,6 +254,28 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert got[0].text.endswith(" 12/27") and got[1].text.endswith(" 123")
 
 
+def test_further_formats_stay_valid_and_linked(spark):
+    # Made-up numbers and account for this test.
+    texts = ["+44 20 7946 0958", "+442079460958", "219-09-9999", "666-09-9999", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "GB83 WEST 1234 5698 7654 32",
+             "12 March 2021", "2021-03-12", "31 February 2021"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.text for r in pseudonyms.pseudonymise(df, "secret").orderBy("doc_id").collect()]
+    plain = lambda t: t.replace(" ", "")
+    assert [a == b for a, b in zip(got, texts)] == [False, False, False, True, False, False, True, False, False, True]
+    assert plain(got[0]) == got[1] and plain(got[4]) == got[5] and got[0].startswith("+44 ")
+    number = int("".join(str(int(c, 36)) for c in got[5][4:] + got[5][:4]))
+    assert number % 97 == 1 and got[5][4:8] == "WEST" and re.fullmatch(r"\d{3}-\d\d-\d{4}", got[2])
+    day, month, year = got[7].split()
+    assert got[8] == f"{year}-{pseudonyms.MONTHS.index(month) + 1:02}-{int(day):02}"
+
+
+def test_many_values_in_one_text_are_replaced_in_time(spark):
+    text = " ".join(f"10.{i // 250}.{i % 250}.7" for i in range(16000))
+    start = time.monotonic()
+    row = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], "doc_id int, text string"), "secret").first()
+    assert row.replaced.address == 16000 == len(set(row.text.split())) and time.monotonic() - start < 20
+
+
 def test_dates_written_month_first_are_replaced(spark):
     # Made-up dates: the same day in two orders, and no date at all.
     df = spark.createDataFrame([(1, "12/31/2020"), (2, "2020-12-31"), (3, "31/31/2020")], "doc_id int, text string")

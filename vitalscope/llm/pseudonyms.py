@@ -10,6 +10,7 @@ documents however they are punctuated, and only the key leads back.
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -77,6 +78,45 @@ def card(text: str, at: Callable[[int, int], int]) -> str | None:
     return _digits(text, body + str(_check_digit(body)))
 
 
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
+
+
+def named_day(text: str, at: Callable[[int, int], int]) -> str | None:
+    """A day with its month written out, by the same permutation as the other dates."""
+    day, month, year = text.split()
+    number = [m.lower() for m in MONTHS].index(month.lower()) + 1
+    new = calendar_day(f"{year}-{number:02}-{int(day):02}", at)
+    return new and f"{int(new[8:])} {MONTHS[int(new[5:7]) - 1]} {new[:4]}"
+
+
+def account(text: str, at: Callable[[int, int], int]) -> str | None:
+    """An international bank account number whose check digits are right; country and letters stay."""
+    plain = text.replace(" ", "")
+    number = lambda t: int("".join(str(int(c, 36)) for c in t))
+    if number(plain[4:] + plain[:4]) % 97 != 1:
+        return None
+    digits = re.sub(r"\D", "", plain[4:])
+    body = _digits(plain[4:], f"{at(int(digits), 10**len(digits)):0{len(digits)}}")
+    new = iter(f"{plain[:2]}{98 - number(body + plain[:2] + '00') % 97:02}{body}")
+    return "".join(c if c == " " else next(new) for c in text)
+
+
+def social_security(text: str, at: Callable[[int, int], int]) -> str | None:
+    """Areas 1 to 899 but 666, groups and serial numbers from 1."""
+    area, group, serial = map(int, text.split("-"))
+    if area in (0, 666) or area > 899 or not group or not serial:
+        return None
+    value = at(((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1, 898 * 99 * 9999)
+    area, group, serial = value // 9999 // 99 + 1, value // 9999 % 99 + 1, value % 9999 + 1
+    return f"{area + (area >= 666):03}-{group:02}-{serial:04}"
+
+
+def foreign_phone(text: str, at: Callable[[int, int], int]) -> str | None:
+    """A number with a country code, of 8 to 15 digits; the first two stay."""
+    digits = re.sub(r"\D", "", text)
+    return _digits(text, digits[:2] + f"{at(int(digits[2:]), 10**(len(digits) - 2)):0{len(digits) - 2}}") if 8 <= len(digits) <= 15 else None
+
+
 def phone(text: str, at: Callable[[int, int], int]) -> str | None:
     """The last ten digits are permuted; a country code stays."""
     digits = re.sub(r"\D", "", text)
@@ -122,22 +162,39 @@ KINDS = (
     ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", address),
     ("date", r"(?<!\d)(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?!\d)", calendar_day),
+    ("date", r"(?<!\d)\d{1,2} (?i:" + "|".join(MONTHS) + r") \d{4}(?!\d)", named_day),
+    ("account", r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", account),
+    ("social_security", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", social_security),
     ("phone", r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", phone),
+    ("phone", r"(?<![\d+])\+[2-9]\d(?:[ .-]?\d){6,13}(?!\d)", foreign_phone),
     ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", card),
 )
 
 
+def _replaced(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """``text`` with each of the sorted spans replaced."""
+    out, last = [], 0
+    for a, b, new in spans:
+        out += (text[last:a], new)
+        last = b
+    return "".join([*out, text[last:]])
+
+
 def _cards(pattern: re.Pattern, text: str, spans: list[tuple[int, int, str]]) -> Iterator[re.Match]:
     """Matches outside ``spans``; after one that was not replaced the search goes on at its next group of digits."""
-    for a, b, _ in spans:
-        text = text[:a] + "x" * (b - a) + text[b:]
-    at = 0
+    text, at = _replaced(text, [(a, b, "x" * (b - a)) for a, b, _ in spans]), 0
     while m := pattern.search(text, at):
         n = len(spans)
         yield m
         at = m.end() if len(spans) > n else m.start() + 1
 
 
+def _apart(spans: list[tuple[int, int, str]], start: int, end: int) -> bool:
+    """Does the range lie between the sorted spans?"""
+    i = bisect(spans, (start, end))
+    return (not i or spans[i - 1][1] <= start) and (i == len(spans) or spans[i][0] >= end)
+
+
 def _rewriter(key: bytes) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digit = re.compile(r"[0-9]")
@@ -150,16 +207,12 @@ def _rewriter(key: bytes) -> callable:
                     spans: list[tuple[int, int, str]] = []
                     for kind, pattern, write, at in patterns:
                         for m in _cards(pattern, text, spans) if kind == "card" else pattern.finditer(text) if kind != "email" or "@" in text else ():
-                            if all(m.end() <= a or m.start() >= b for a, b, _ in spans) and (new := write(m[0], at)) is not None:
-                                spans.append((*m.span(), new))
+                            if _apart(spans, *m.span()) and (new := write(m[0], at)) is not None:
+                                insort(spans, (*m.span(), new))
                                 found[kind] += 1
-                    out, last = [], 0
-                    for a, b, new in sorted(spans):
-                        out += (text[last:a], new)
-                        last = b
-                    texts[i] = "".join([*out, text[last:]])
+                    texts[i] = _replaced(text, spans)
                 counts.append(found)
-            kind = pa.struct([(k, pa.int64()) for k, *_ in KINDS])
+            kind = pa.struct([(k, pa.int64()) for k in dict.fromkeys(k for k, *_ in KINDS)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, kind)], ["key", "text", "replaced"])
     return run
 
@@ -172,7 +225,7 @@ def pseudonymise(docs: DataFrame, secret: str, key: str = "doc_id", text: str =
     other columns are ignored.
     """
     kind = docs.schema[key].dataType.simpleString()
-    counts = ", ".join(f"{k}: bigint" for k, *_ in KINDS)
+    counts = ", ".join(f"{k}: bigint" for k in dict.fromkeys(k for k, *_ in KINDS))
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(_rewriter(secret.encode()), f"key {kind}, text string, replaced struct<{counts}>").withColumnsRenamed({"key": key, "text": text}))
 
