@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.items import HEART_RATE_ITEM, VITAL_ITEMS
 from ..operators.joins import hours_between
+from ..session import run_dir
 from ..sources import clinical as C
 from ..sources.tables import Tables, is_finite
 
@@ -120,7 +121,7 @@ def run_vital_quantiles_approx(spark, root):
 
 
 def run_admissions_validate(spark, root):
-    return C.admissions_validate(_t(spark, root))
+    return C.write_admissions(_t(spark, root), run_dir(spark, "admissions_validate"))
 
 
 def run_lab_result_dedup(spark, root):
@@ -132,4 +133,4 @@ def run_lab_abnormal_rate(spark, root):
 
 
 def run_procedure_order_upsert(spark, root):
-    return C.procedure_order_upsert(_t(spark, root))
+    return C.upsert_orders(spark, _t(spark, root).procedureevents, run_dir(spark, "procedure_orders"))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from ..functions.items import CHEST_TUBE_ICD9, CHEST_TUBE_ITEM, LAB_ITEMS, VITAL_ITEMS, variable_of
 from ..operators.joins import bounded_broadcast, minutes_between, hours_between, semi_join
+from ..session import run_dir
 from ..sources.cohort import cohort_build
-from ..sources.sinks import write_table
+from ..sources.sinks import write_table, written
 from ..sources.tables import KEY, Tables
 
 LOOKBACK_HOURS = 3
@@ -145,18 +146,16 @@ def lookback_measurements(tables: Tables) -> DataFrame:
 
 def extract_summary(long: DataFrame) -> DataFrame:
     """Records and distinct entities per variable, plus a total row (variable null)."""
-    return (long.rollup("var_name")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_distinct("subject_id", "hadm_id").alias("entities")))
+    counts = [F.count(F.lit(1)).alias("records"), F.count_distinct("subject_id", "hadm_id").alias("entities")]
+    total = long.agg(*counts).select(F.lit(None).cast("string").alias("var_name"), "records", "entities")
+    return long.groupBy("var_name").agg(*counts).unionByName(total)
 
 
 def write_extraction(tables: Tables, out_dir: str) -> DataFrame:
     """Write the long measurement table and its summary; return the written table."""
-    long = lookback_measurements(tables)
-    path = write_table(long, f"{out_dir}/lookback_measurements", partition_by=["data_type"])
-    written = tables.spark.read.parquet(path)
-    write_table(extract_summary(written), f"{out_dir}/extract_summary")
-    return written
+    long = written(lookback_measurements(tables), f"{out_dir}/lookback_measurements", partition_by=["data_type"])
+    write_table(extract_summary(long), f"{out_dir}/extract_summary")
+    return long
 
 
 def item_to_variable(tables: Tables) -> DataFrame:
@@ -207,7 +206,7 @@ def run_anchor_rule_check(spark, root):
 
 
 def run_lookback_measurements(spark, root):
-    return lookback_measurements(_t(spark, root))
+    return write_extraction(_t(spark, root), run_dir(spark, "lookback_measurements"))
 
 
 def run_extract_summary(spark, root):

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ..functions import series as S
 from ..functions.derived import with_derived
 from ..functions.items import DERIVED, SERIES_VARIABLES, VARIABLES
+from ..session import run_dir
 from ..sources.cohort import cohort_build
+from ..sources.sinks import written
 from ..sources.tables import KEY, Tables
 from .extraction import lookback_measurements
 
@@ -140,7 +142,8 @@ run_ts_trend_p = _stat_query("trend_p")
 
 
 def run_wide_derived(spark, root):
-    return _wide(spark, root)
+    """Writes the wide table under a new folder of the shared folder and returns it."""
+    return written(_wide(spark, root), run_dir(spark, "wide_derived"))
 
 
 def run_ts_windows(spark, root):

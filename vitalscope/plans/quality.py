@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.items import VARIABLES
 from ..operators import missing as M
 from ..operators.sampling import exact_sample, sample_rows
-from ..sources.cohort import cohort_build, cohort_definition, cohort_overlap_audit
+from ..session import run_dir
+from ..sources.cohort import cohort_build, cohort_overlap_audit, write_cohort, write_cohort_lists
 from ..sources.tables import KEY, Tables
 from .features import feature_matrix
 
@@ -59,7 +60,7 @@ def _matrix(spark, root) -> DataFrame:
 
 
 def run_cohort_build(spark, root):
-    return cohort_build(_tables(spark, root))
+    return write_cohort(_tables(spark, root), run_dir(spark, "cohort_build"))
 
 
 def run_cohort_overlap_audit(spark, root):
@@ -67,7 +68,7 @@ def run_cohort_overlap_audit(spark, root):
 
 
 def run_cohort_definition(spark, root):
-    return cohort_definition(_tables(spark, root))
+    return write_cohort_lists(_tables(spark, root), run_dir(spark, "cohort_definition"))
 
 
 def run_group_name(spark, root):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import hours_between
-from .sinks import write_table
+from .sinks import write_table, written
 from .tables import LAB_COLUMNS, PROCEDURE_EVENT_COLUMNS, Tables, child_folders
 
 ADMISSION_COLUMNS = ["subject_id", "hadm_id", "admittime", "dischtime"]
@@ -30,14 +30,11 @@ def validate_admissions(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return out, out.filter(F.col("status") != "ok")
 
 
-def admissions_validate(tables: Tables) -> DataFrame:
-    return validate_admissions(tables)[0]
-
-
-def write_admissions(tables: Tables, out_dir: str) -> None:
+def write_admissions(tables: Tables, out_dir: str) -> DataFrame:
+    """Write all admissions with their status, and those that are not ok apart; return the former."""
     valid, bad = validate_admissions(tables)
-    write_table(valid, f"{out_dir}/admissions_validated")
     write_table(bad, f"{out_dir}/admissions_quarantine")
+    return written(valid, f"{out_dir}/admissions_validated")
 
 
 def lab_result_dedup(labs: DataFrame) -> DataFrame:
@@ -91,6 +88,3 @@ def upsert_orders(spark: SparkSession, updates: DataFrame, table_dir: str) -> Da
     path = write_table(current_orders(merged_input), f"{table_dir}/version={last + 1}")
     return spark.read.parquet(path)
 
-
-def procedure_order_upsert(tables: Tables) -> DataFrame:
-    return current_orders(tables.procedureevents)

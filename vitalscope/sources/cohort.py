@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sinks import write_table
+from .sinks import write_table, written
 from .tables import KEY, Tables
 
 # (list name, label, priority when a key sits in several lists)
@@ -48,9 +48,6 @@ class CohortBuild:
     cohort: DataFrame
     quarantine: DataFrame
 
-    def counts(self) -> DataFrame:
-        return self.cohort.groupBy("label", "cohort").count()
-
 
 def build_cohort(tables: Tables, weak_labels: bool = True) -> CohortBuild:
     """Resolve the three lists into one labelled table, one row per key; without ``weak_labels`` that list isn't read.
@@ -73,12 +70,12 @@ def cohort_build(tables: Tables, weak_labels: bool = True) -> DataFrame:
 
 
 def write_cohort(tables: Tables, out_dir: str) -> DataFrame:
-    """Write the cohort table, the quarantined keys and the per-label counts."""
+    """Write the cohort table, the quarantined keys and the per-label counts; return the written cohort."""
     b = build_cohort(tables)
-    write_table(b.cohort, f"{out_dir}/cohort")
+    cohort = written(b.cohort, f"{out_dir}/cohort")
     write_table(b.quarantine, f"{out_dir}/cohort_quarantine")
-    write_table(b.counts(), f"{out_dir}/cohort_counts")
-    return b.counts()
+    write_table(cohort.groupBy("label", "cohort").count(), f"{out_dir}/cohort_counts")
+    return cohort
 
 
 def cohort_overlap_audit(tables: Tables) -> DataFrame:
@@ -140,7 +137,6 @@ def cohort_definition(tables: Tables) -> DataFrame:
     return out.select(*KEY, "label", name.alias("cohort"))
 
 
-def write_cohort_lists(tables: Tables, out_dir: str) -> None:
-    """Write one list per derived cohort (gold, clean, silver)."""
-    derived = cohort_definition(tables)
-    write_table(derived.select(*KEY, "cohort"), f"{out_dir}/derived_cohort", partition_by=["cohort"])
+def write_cohort_lists(tables: Tables, out_dir: str) -> DataFrame:
+    """Write one list per derived cohort (gold, clean, silver); return them with their labels."""
+    return written(cohort_definition(tables), f"{out_dir}/derived_cohort", partition_by=["cohort"])

@@ -15,3 +15,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back with the same columns, also where it has no rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, path, partition_by)).select(*df.columns)
