@@ -41,7 +41,7 @@ def test_ingest_restarts_without_duplicates(spark, data_dir):
     assert dup == 0
     assert_same(result, duck(f"{data_dir}/odd"), IS.CHART_STREAM_INGEST_SQL)
     quarantined = spark.read.parquet(f"{out}/quarantine")
-    assert quarantined.count() > 0
+    assert quarantined.count() == quarantined.select(*CHART_COLUMNS).distinct().count() > 0
     assert quarantined.filter(F.coalesce(I.valid_chart_row(), F.lit(False))).count() == 0
 
 

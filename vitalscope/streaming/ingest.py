@@ -66,6 +66,17 @@ def hour_of(time: str) -> F.Column:
     return F.col(time) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.extract(F.lit("SECOND"), F.col(time)))
 
 
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append the chart rows that the table at ``path``, partitioned by ``chart_day``, doesn't hold yet."""
+    spark = rows.sparkSession
+    if child_folders(spark, path) is not None:
+        # Only the chart days of these rows are read back (partition pruning).
+        days = [r["chart_day"] for r in rows.select("chart_day").distinct().collect()]
+        seen = spark.read.parquet(path).filter(F.col("chart_day").isin(days)).select(*CHART_COLUMNS)
+        rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in CHART_COLUMNS], "left_anti")
+    rows.repartition("chart_day").write.mode("append").partitionBy("chart_day").parquet(path)
+
+
 def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Run the ingest stream until the source is drained; return the clean table."""
@@ -73,22 +84,12 @@ def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     quarantine_path = f"{out_dir}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("_ok", F.coalesce(valid_chart_row(), F.lit(False)))
-        marked.filter(~F.col("_ok")).drop("_ok").withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("append").parquet(quarantine_path)
-        base = (marked.filter("_ok").drop("_ok").dropDuplicates(CHART_COLUMNS)
-                 .withColumn("is_late", F.coalesce(
-                     F.col("storetime") > F.col("charttime") + F.expr(f"INTERVAL {LATE_HOURS} HOURS"), F.lit(False)))
-                 .withColumn("chart_day", F.to_date("charttime"))).cache()
-        fresh = base
-        if child_folders(spark, clean_path) is not None:
-            # Only the chart days this batch touches are read back (partition pruning).
-            days = [r["chart_day"] for r in fresh.select("chart_day").distinct().collect()]
-            seen = spark.read.parquet(clean_path).filter(F.col("chart_day").isin(days))
-            cond = [fresh[c].eqNullSafe(seen[c]) for c in CHART_COLUMNS]
-            fresh = fresh.join(seen.select(*CHART_COLUMNS), cond, "left_anti")
-        fresh.repartition("chart_day").write.mode("append").partitionBy("chart_day").parquet(clean_path)
-        base.unpersist()
+        late = F.coalesce(F.col("storetime") > F.col("charttime") + F.expr(f"INTERVAL {LATE_HOURS} HOURS"), F.lit(False))
+        rows = (batch.dropDuplicates(CHART_COLUMNS).withColumn("_ok", F.coalesce(valid_chart_row(), F.lit(False)))
+                .withColumn("chart_day", F.to_date("charttime"))).cache()
+        append_new(rows.filter(~F.col("_ok")).drop("_ok").withColumn("batch_id", F.lit(batch_id)), quarantine_path)
+        append_new(rows.filter("_ok").drop("_ok").withColumn("is_late", late), clean_path)
+        rows.unpersist()
 
     q = (_stream(spark, source, CHART_SCHEMA, max_files_per_trigger).writeStream
          .foreachBatch(process).option("checkpointLocation", checkpoint)
