@@ -143,8 +143,8 @@ def test_a_spread_table_gives_the_same_fit(spark, table):
         return np.concatenate([fitted(made_up()["x"]).ravel(), model.margin(fitted(made_up()["x"])), model.losses])
 
     keep = lambda fold: fold != 2
-    small, = each(table, NAMES, lambda t, _: fit(t.rows(keep)), [None])
-    large, = each(table, NAMES, lambda t, _: fit(t.rows(keep)), [None], held_bytes=0)
+    small, = each(table, NAMES, lambda t, _: fit(t.rows(keep, removal=True)), [None])
+    large, = each(table, NAMES, lambda t, _: fit(t.rows(keep, removal=True)), [None], held_bytes=0)
     assert np.allclose(small, large)
 
 

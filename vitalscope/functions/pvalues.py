@@ -77,84 +77,62 @@ def student_t_two_sided(t: float | None, df: float | None) -> float | None:
     return None if math.isnan(p) else p
 
 
-# --- Shapiro-Wilk (Royston 1995, algorithm AS R94) -------------------------
-# Polynomial coefficients of the published algorithm.
-_SW_C1 = [0.0, 0.221157, -0.147981, -2.07119, 4.434685, -2.706056]
-_SW_C2 = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]
-_SW_C3 = [0.544, -0.39978, 0.025054, -6.714e-4]
-_SW_C4 = [1.3822, -0.77857, 0.062767, -0.0020322]
-_SW_C5 = [-1.5861, -0.31082, -0.083751, 0.0038915]
-_SW_C6 = [-0.4803, -0.082676, 0.0030302]
-_SW_G = [-2.273, 0.459]
+# --- Shapiro-Wilk ------------------------------------------------------------
+# Royston's approximation (1995).  Polynomials, constant term first: corrections of
+# the two outermost weights in n^-1/2; then location and log scale of the transformed
+# statistic, in n for up to 11 values and in log n beyond.
+OUTERMOST = [0.0, 0.221157, -0.147981, -2.07119, 4.434685, -2.706056]
+SECOND = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]
+FEW_LIMIT = [-2.273, 0.459]
+FEW_LOCATION, FEW_LOG_SCALE = [0.544, -0.39978, 0.025054, -6.714e-4], [1.3822, -0.77857, 0.062767, -0.0020322]
+MANY_LOCATION, MANY_LOG_SCALE = [-1.5861, -0.31082, -0.083751, 0.0038915], [-0.4803, -0.082676, 0.0030302]
+SMALL_SAMPLE, LARGEST_SAMPLE = 11, 5000
 
-
-def _poly(cc: list[float], x: float) -> float:
-    return sum(c * x ** i for i, c in enumerate(cc))
+_at = np.polynomial.polynomial.polyval
 
 
 @lru_cache(maxsize=4096)
-def _sw_coefficients(n: int) -> np.ndarray:
-    """Antisymmetric weight vector a (length n) for sorted data."""
-    half = n // 2
+def normality_weights(n: int) -> np.ndarray:
+    """Weights of n sorted values, of unit length: expected normal scores with corrected ends."""
+    scores = np.array([_STD_NORMAL.inv_cdf((rank - 0.375) / (n + 0.25)) for rank in range(1, n + 1)])
+    weights = scores / np.linalg.norm(scores)
     if n == 3:
-        upper = np.array([math.sqrt(0.5)])
-    else:
-        an25 = n + 0.25
-        m = np.array([_STD_NORMAL.inv_cdf((i - 0.375) / an25) for i in range(1, half + 1)])
-        summ2 = 2.0 * float(np.sum(m * m))
-        ssumm2 = math.sqrt(summ2)
-        rsn = 1.0 / math.sqrt(n)
-        a1 = _poly(_SW_C1, rsn) - m[0] / ssumm2
-        upper = np.empty(half)
-        if n > 5:
-            a2 = -m[1] / ssumm2 + _poly(_SW_C2, rsn)
-            fac = math.sqrt((summ2 - 2.0 * m[0] ** 2 - 2.0 * m[1] ** 2) / (1.0 - 2.0 * a1 ** 2 - 2.0 * a2 ** 2))
-            upper[1] = a2
-            start = 2
-        else:
-            fac = math.sqrt((summ2 - 2.0 * m[0] ** 2) / (1.0 - 2.0 * a1 ** 2))
-            start = 1
-        upper[0] = a1
-        for i in range(start, half):
-            upper[i] = -m[i] / fac
-    a = np.zeros(n)
-    a[:half] = -upper
-    a[n - half:] = upper[::-1]
-    return a
+        return weights
+    ends = 1 if n <= 5 else 2
+    for place, correction in enumerate((OUTERMOST, SECOND)[:ends]):
+        weights[-1 - place] += _at(n ** -0.5, correction)
+        weights[place] = -weights[-1 - place]
+    # The scores in between share the length that the ends leave.
+    inner = slice(ends, n - ends)
+    left = 1 - 2 * np.sum(weights[:ends] ** 2)
+    weights[inner] = scores[inner] * math.sqrt(left / np.sum(scores[inner] ** 2))
+    return weights
 
 
 def shapiro_wilk_p(values) -> float:
-    """Shapiro-Wilk p-value; 1.0 where the test is undefined."""
+    """Probability of a sample at least as far from normal; 1.0 where the test is undefined.
+
+    W is the squared correlation of the sorted values with their weights.
+    """
     x = np.sort(np.asarray(values, dtype=float))
-    n = x.size
-    if n < 3 or n > 5000 or not np.all(np.isfinite(x)) or x[-1] - x[0] <= 0:
+    n = len(x)
+    if not 3 <= n <= LARGEST_SAMPLE or not np.isfinite(x).all() or x[0] == x[-1]:
         return 1.0
-    a = _sw_coefficients(n)
-    xc = x - x.mean()
-    ssx = float(np.dot(xc, xc))
-    sax = float(np.dot(a, xc))
-    ssa = float(np.dot(a, a))
-    if ssx <= 0:
+    x = x - x.mean()
+    unexplained = 1 - (normality_weights(n) @ x) ** 2 / (x @ x)
+    if unexplained <= 0:
         return 1.0
-    w = min(1.0, sax * sax / (ssa * ssx))
-    if n == 3:
-        pw = 6.0 / math.pi * (math.asin(math.sqrt(w)) - math.pi / 3.0)
-        return max(0.0, min(1.0, pw))
-    w1 = math.log1p(-w) if w < 1.0 else -math.inf
-    if n <= 11:
-        gamma = _poly(_SW_G, n)
-        if w1 >= gamma:
-            return 1e-99
-        y = -math.log(gamma - w1)
-        m = _poly(_SW_C3, n)
-        s = math.exp(_poly(_SW_C4, n))
+    if n == 3:  # W has a known distribution
+        return float(np.clip(1 - 6 / math.pi * math.asin(math.sqrt(min(unexplained, 0.25))), 0, 1))
+    distance = math.log(unexplained)
+    if n > SMALL_SAMPLE:
+        size, location, log_scale = math.log(n), MANY_LOCATION, MANY_LOG_SCALE
     else:
-        y = w1
-        m = _poly(_SW_C5, math.log(n))
-        s = math.exp(_poly(_SW_C6, math.log(n)))
-    if math.isinf(y):
-        return 1.0
-    return max(0.0, min(1.0, normal_upper((y - m) / s)))
+        size, location, log_scale = n, FEW_LOCATION, FEW_LOG_SCALE
+        if distance >= (limit := _at(n, FEW_LIMIT)):
+            return 0.0
+        distance = -math.log(limit - distance)
+    return normal_upper((distance - _at(size, location)) / math.exp(_at(size, log_scale)))
 
 
 # --- Kendall trend test -----------------------------------------------------
