@@ -199,7 +199,7 @@ def greedy_removal(matrix: DataFrame, features: Sequence[str], min_controls: int
     found = narrow.groupBy("_pat").count().orderBy("_pat").toArrow()
     text, counts = found["_pat"].to_pylist(), found["count"].to_numpy()
     if not features or counts.sum() <= min_controls:
-        return matrix
+        return matrix.select(*cols)  # a table of its own, so that releasing one doesn't release the other
     lacks = np.frombuffer("".join(text).encode(), np.uint8).reshape(len(text), -1) == ord("1")
     lacks = lacks[:, lacks.any(0)].astype(float)
     ranked = _rank_in_pattern(narrow, int(counts.sum()), rows_per_task).cache()
