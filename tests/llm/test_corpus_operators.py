@@ -282,3 +282,15 @@ def test_dates_written_month_first_are_replaced(spark):
     first, second, third = (r.text for r in pseudonyms.pseudonymise(df, "secret").orderBy("doc_id").collect())
     year, month, day = second.split("-")
     assert first == f"{month}/{day}/{year}" != "12/31/2020" and third == "31/31/2020"
+
+
+def test_whole_texts_are_not_shuffled_to_drop_lines(spark):
+    name, df = "spark.sql.autoBroadcastJoinThreshold", spark.createDataFrame([(1, "one line\nsecond"), (2, "One line!")], "doc_id int, text string")
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        got = lines.dedup_lines(df)
+        assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, got.collect())) == [(1, "one line\nsecond", 2, 0), (2, "", 1, 1)]
+    finally:
+        spark.conf.set(name, before)
