@@ -34,9 +34,9 @@ def test_ingest_restarts_without_duplicates(spark, data_dir):
     work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     source = _split_source(spark, data_dir, work)
     out = f"{work}/out"
-    I.ingest_chart_stream(spark, source, out, f"{work}/ckpt-a")
+    I.ingest_chart_stream(spark, source, out, f"{work}/ckpt-a", max_files_per_trigger=1)
     # Same source again under a fresh checkpoint: every file is replayed.
-    result = I.ingest_chart_stream(spark, source, out, f"{work}/ckpt-b")
+    result = I.ingest_chart_stream(spark, source, out, f"{work}/ckpt-b", max_files_per_trigger=1)
     dup = result.groupBy(*CHART_COLUMNS).count().filter(F.col("count") > 1).count()
     assert dup == 0
     assert_same(result, duck(f"{data_dir}/odd"), IS.CHART_STREAM_INGEST_SQL)
@@ -45,6 +45,14 @@ def test_ingest_restarts_without_duplicates(spark, data_dir):
     assert quarantined.filter(F.coalesce(I.valid_chart_row(), F.lit(False))).count() == 0
 
 
+def test_many_small_files_are_ingested_in_one_batch(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="files-", dir="/tmp")
+    spark.read.parquet(f"{data_dir}/odd/chartevents.parquet").repartition(12).write.parquet(f"{work}/chart.parquet")
+    result = I.ingest_chart_stream(spark, f"{work}/chart.parquet", f"{work}/out", f"{work}/checkpoint")
+    assert [f for f in os.listdir(f"{work}/checkpoint/commits") if not f.startswith(".")] == ["0"]
+    assert_same(result, duck(f"{data_dir}/odd"), IS.CHART_STREAM_INGEST_SQL)
+
+
 def _as_folder_tables(spark, source: str, root: str, names) -> None:
     for name in names:
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")

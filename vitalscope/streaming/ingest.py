@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the charting and lab feeds.
 
 * ``ingest_chart_stream``: schema-on-read, validation, quarantine, exact
-  deduplication and append to a clean table partitioned by chart day.  Each
-  micro-batch is anti-joined against the clean table's affected days only,
+  deduplication and append to a clean table partitioned by chart month.  Each
+  micro-batch is anti-joined against the clean table's affected months only,
   so a replayed batch (after a failure) or a restart from a new checkpoint
   never appends a row twice.
 * ``vitals_hourly_stream``: hourly per-admission, per-item roll-up that is
@@ -10,6 +10,9 @@
   current value of a group is its latest update.
 * ``lookback_stream``: chart and lab streams joined to the static anchors
   with the lookback band, written through the exactly-once file sink.
+
+A micro-batch takes files up to a number of bytes, so that many small files don't
+become as many batches; ``max_files_per_trigger`` bounds it by files instead.
 """
 
 from __future__ import annotations
@@ -43,12 +46,15 @@ LAB_SCHEMA = T.StructType([
 ])
 
 LATE_HOURS = 1
+#: Files of a micro-batch, in bytes.
+BATCH_BYTES = 1 << 30
 
 
-def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int) -> DataFrame:
+def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     """Stream the parquet files of ``source``: a folder (whatever its name), or ``folder/pattern`` to pick files."""
     directory, _, pattern = source.rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if child_folders(spark, source) is None:
         return reader.option("pathGlobFilter", pattern).parquet(directory)
     return reader.parquet(source)
@@ -66,19 +72,24 @@ def hour_of(time: str) -> F.Column:
     return F.col(time) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.extract(F.lit("SECOND"), F.col(time)))
 
 
+def of_months(rows: DataFrame, path: str) -> DataFrame:
+    """The part of the table at ``path``, partitioned by ``chart_month``, for the months of ``rows``; no other months are read."""
+    months = [r["chart_month"] for r in rows.select("chart_month").distinct().collect()]
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.filter(F.col("chart_month").isin(months) | F.col("chart_month").isNull())
+
+
 def append_new(rows: DataFrame, path: str) -> None:
-    """Append the chart rows that the table at ``path``, partitioned by ``chart_day``, doesn't hold yet."""
-    spark = rows.sparkSession
-    if child_folders(spark, path) is not None:
-        # Only the chart days of these rows are read back (partition pruning).
-        days = [r["chart_day"] for r in rows.select("chart_day").distinct().collect()]
-        seen = spark.read.parquet(path).filter(F.col("chart_day").isin(days)).select(*CHART_COLUMNS)
-        rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in CHART_COLUMNS], "left_anti")
-    rows.repartition("chart_day").write.mode("append").partitionBy("chart_day").parquet(path)
+    """Append the chart rows that the table at ``path``, partitioned by ``chart_month``, doesn't hold yet."""
+    new = rows
+    if child_folders(rows.sparkSession, path) is not None:
+        seen = of_months(rows, path).select(*CHART_COLUMNS)
+        new = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in CHART_COLUMNS], "left_anti")
+    new.hint("rebalance", "chart_month").write.mode("append").partitionBy("chart_month").parquet(path)
 
 
 def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest stream until the source is drained; return the clean table."""
     clean_path = f"{out_dir}/clean"
     quarantine_path = f"{out_dir}/quarantine"
@@ -86,7 +97,7 @@ def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     def process(batch: DataFrame, batch_id: int) -> None:
         late = F.coalesce(F.col("storetime") > F.col("charttime") + F.expr(f"INTERVAL {LATE_HOURS} HOURS"), F.lit(False))
         rows = (batch.dropDuplicates(CHART_COLUMNS).withColumn("_ok", F.coalesce(valid_chart_row(), F.lit(False)))
-                .withColumn("chart_day", F.to_date("charttime"))).cache()
+                .withColumn("chart_month", F.trunc("charttime", "month"))).cache()
         append_new(rows.filter(~F.col("_ok")).drop("_ok").withColumn("batch_id", F.lit(batch_id)), quarantine_path)
         append_new(rows.filter("_ok").drop("_ok").withColumn("is_late", late), clean_path)
         rows.unpersist()
@@ -99,7 +110,7 @@ def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 
 def vitals_hourly_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly roll-up of vital items per admission; returns the current value of every group."""
     updates_path = f"{out_dir}/hourly_updates"
     rows = (_stream(spark, source, CHART_SCHEMA, max_files_per_trigger)
@@ -127,7 +138,7 @@ def current_hourly(updates: DataFrame) -> DataFrame:
 
 
 def lookback_stream(spark: SparkSession, tables: Tables, out_dir: str, checkpoint: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the lookback rows of arriving chart and lab rows; return the long table."""
     anchors_path = write_table(reference_times(tables), f"{out_dir}/anchors")
     anchors = spark.read.parquet(anchors_path)
