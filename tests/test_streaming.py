@@ -53,6 +53,16 @@ def test_many_small_files_are_ingested_in_one_batch(spark, data_dir):
     assert_same(result, duck(f"{data_dir}/odd"), IS.CHART_STREAM_INGEST_SQL)
 
 
+def test_hourly_values_follow_late_rows_without_state(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="hourly-", dir="/tmp")
+    source = _split_source(spark, data_dir, work)
+    # The second run has a fresh checkpoint: every file is replayed.
+    for checkpoint in ("ckpt-a", "ckpt-b"):
+        result = I.vitals_hourly_stream(spark, source, f"{work}/out", f"{work}/{checkpoint}", max_files_per_trigger=1)
+        assert_same(result, duck(f"{data_dir}/odd"), IS.VITALS_HOURLY_STREAM_SQL)
+        assert not os.path.exists(f"{work}/{checkpoint}/state")
+
+
 def _as_folder_tables(spark, source: str, root: str, names) -> None:
     for name in names:
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")

@@ -6,8 +6,9 @@
   so a replayed batch (after a failure) or a restart from a new checkpoint
   never appends a row twice.
 * ``vitals_hourly_stream``: hourly per-admission, per-item roll-up that is
-  updated as late rows arrive; updates are appended per batch and the
-  current value of a group is its latest update.
+  updated as late rows arrive.  The rows are kept in such a table too, not in
+  the stream's state.  Each batch appends the new values of the hours it
+  touches, and the current value of a group is the one over the most rows.
 * ``lookback_stream``: chart and lab streams joined to the static anchors
   with the lookback band, written through the exactly-once file sink.
 
@@ -112,26 +113,34 @@ def ingest_chart_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 def vitals_hourly_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly roll-up of vital items per admission; returns the current value of every group."""
-    updates_path = f"{out_dir}/hourly_updates"
-    rows = (_stream(spark, source, CHART_SCHEMA, max_files_per_trigger)
-            .filter(F.col("itemid").isin(list(VITAL_ITEMS)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
-            .dropDuplicates(CHART_COLUMNS))
-    hourly = rows.groupBy("hadm_id", "itemid", hour_of("charttime").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("valuenum").alias("total"),
-        F.min("valuenum").alias("min_value"), F.max("valuenum").alias("max_value"))
+    rows_path, updates_path = f"{out_dir}/hourly_rows", f"{out_dir}/hourly_updates"
+    group = ["hadm_id", "itemid", "hour"]
+    vitals = (_stream(spark, source, CHART_SCHEMA, max_files_per_trigger)
+              .filter(F.col("itemid").isin(list(VITAL_ITEMS)) & F.col("hadm_id").isNotNull() & is_finite("valuenum")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_path)
+        rows = batch.dropDuplicates(CHART_COLUMNS).withColumn("chart_month", F.trunc("charttime", "month")).cache()
+        append_new(rows, rows_path)
+        touched = rows.select("hadm_id", "itemid", hour_of("charttime").alias("hour")).distinct()
+        known = of_months(rows, rows_path).withColumn("hour", hour_of("charttime"))
+        hourly(known.join(touched, group, "left_semi")).write.mode("append").parquet(updates_path)
+        rows.unpersist()
 
-    q = (hourly.writeStream.outputMode("update").foreachBatch(process)
+    q = (vitals.writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return current_hourly(spark.read.parquet(updates_path))
 
 
+def hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hadm_id", "itemid", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valuenum").alias("total"),
+        F.min("valuenum").alias("min_value"), F.max("valuenum").alias("max_value"))
+
+
 def current_hourly(updates: DataFrame) -> DataFrame:
-    latest = updates.groupBy("hadm_id", "itemid", "hour").agg(
-        F.max_by(F.struct("n", "total", "min_value", "max_value"), "batch_id").alias("r"))
+    """Rows are only ever added, so a group's latest update is the one with the highest ``n``."""
+    latest = updates.groupBy("hadm_id", "itemid", "hour").agg(F.max(F.struct("n", "total", "min_value", "max_value")).alias("r"))
     return latest.select("hadm_id", "itemid", F.col("hour").cast("timestamp_ntz").alias("hour"),
                          F.col("r.n").alias("n"), (F.col("r.total") / F.col("r.n")).alias("mean_value"),
                          F.col("r.min_value").alias("min_value"), F.col("r.max_value").alias("max_value"))
