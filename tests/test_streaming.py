@@ -63,6 +63,16 @@ def test_hourly_values_follow_late_rows_without_state(spark, data_dir):
         assert not os.path.exists(f"{work}/{checkpoint}/state")
 
 
+def test_lookback_of_many_small_files_takes_one_batch(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="lookback-", dir="/tmp")
+    source = f"{data_dir}/odd"
+    _as_folder_tables(spark, source, work, [f[:-len(".parquet")] for f in os.listdir(source) if os.path.isfile(f"{source}/{f}") and f.split(".")[0] in (
+        "chartevents", "labevents", "admissions", "procedures_icd", "procedureevents", "d_items", "cohort_gold", "cohort_silver", "cohort_clean")])
+    result = I.lookback_stream(spark, Tables(spark, work), f"{work}/out", f"{work}/checkpoint")
+    assert_same(result, duck(source), IS.LOOKBACK_STREAM_SQL)
+    assert [f for f in os.listdir(f"{work}/checkpoint/commits") if not f.startswith(".")] == ["0"]
+
+
 def _as_folder_tables(spark, source: str, root: str, names) -> None:
     for name in names:
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
