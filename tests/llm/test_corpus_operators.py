@@ -294,3 +294,11 @@ def test_whole_texts_are_not_shuffled_to_drop_lines(spark):
         assert sorted(map(tuple, got.collect())) == [(1, "one line\nsecond", 2, 0), (2, "", 1, 1)]
     finally:
         spark.conf.set(name, before)
+
+
+def test_each_line_is_normalised_once(spark):
+    df = spark.createDataFrame([(1, "One,  line\n \n--\tX\u00a0\u2013 y\n- \t-")], "doc_id int, text string")
+    got = lines.occurrences(df, "doc_id", "text")
+    assert [r.line for r in got.orderBy("place").collect()] == ["one line", "", "x y", "-  -"]
+    # Once for the line, and once for lines of marks only.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 2
