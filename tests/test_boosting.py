@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 from math import factorial
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from vitalscope.operators import boosting as B
-from vitalscope.operators.blocks import SmallTable, each
+from vitalscope.operators.blocks import Held, SmallTable, each
 from vitalscope.operators.missing import greedy_removal, removed_rows
 from vitalscope.operators.preparation import prepare
 
@@ -77,6 +78,17 @@ def test_trees_match_a_search_of_every_leaf(s):
     assert np.allclose(model.margin(b["z"]), margin)
 
 
+def test_growing_trees_takes_less_memory_than_two_copies_of_the_table():
+    rng = np.random.default_rng(3)
+    z = rng.normal(size=(20_000, 40))
+    rows = Held({"key": np.stack([np.arange(len(z))] * 2, 1), "y": (z[:, 0] > 1).astype(float), "z": z})
+    tracemalloc.start()
+    B.fit_boosted(rows, replace(B.MODEL_B, trees=2))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 2 * z.nbytes
+
+
 def test_derivatives_follow_from_the_loss():
     margin, y, s, e = np.linspace(-4, 4, 41), np.arange(41) % 2, B.Settings(gamma=2.0, alpha=0.25), 1e-4
 
