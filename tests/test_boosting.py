@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from vitalscope.operators import boosting as B
-from vitalscope.operators.blocks import Held, SmallTable, each
+from vitalscope.operators.blocks import Held, Shared, SmallTable, each
 from vitalscope.operators.missing import greedy_removal, removed_rows
 from vitalscope.operators.preparation import prepare
 from vitalscope.plans.learning import out_of_fold, out_of_fold_by_strategy
@@ -187,6 +187,23 @@ def test_a_spread_table_gives_the_same_fit(spark, table):
     assert np.allclose(small, large)
 
 
+def test_a_small_part_of_a_large_table_is_fitted_in_one_job(spark, table):
+    def fit(rows):
+        fitted = prepare(rows, NAMES, rounds=1)
+        return fitted, B.fit_boosted(rows, B.Settings(trees=20, depth=3), lambda b: b["fold"] == 1)
+
+    work = lambda t, _: t.rows(lambda fold: fold != 2, removal=True).fit(fit)
+    (_, small), = Shared(table, NAMES).each(work, [None])
+    large = Shared(table, NAMES, held_bytes=0, part_bytes=1 << 20)
+    large.each(work, [None])  # stores the part
+    spark.sparkContext.setJobGroup("one-fit", "")
+    (prepared, again), = large.each(work, [None])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-fit")
+    spark.sparkContext.setJobGroup("", "")
+    z = prepared(made_up()["x"])
+    assert len(jobs) == 1 and np.allclose(small.margin(z), again.margin(z)) and np.allclose(small.losses, again.losses)
+
+
 def test_removal_in_memory_and_in_spark_agree_where_scores_tie(spark):
     # 102 controls: 66 lack a and 52 lack b, 67 lack c, so that a and b together weigh as much as c.
     null = np.zeros((102, 3), bool)

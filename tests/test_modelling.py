@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalscope.operators import boosting as B
+from vitalscope.operators.blocks import Held, Shared
 from vitalscope.operators.oversample import add_cases
 from vitalscope.operators.search import RANGES, proposals, settings
 from vitalscope.plans import learning as L
@@ -62,6 +63,35 @@ def test_importances_find_the_signal(rows):
     assert kept["signal"] and selection.null_importances(rows, 3).count() == 12
 
 
+def test_shuffled_columns_are_scored_as_by_the_whole_model():
+    rng = np.random.default_rng(8)
+    z = rng.normal(size=(300, 4))
+    b = {"z": z, "y": (z[:, 1] + z[:, 2] > 0).astype(float), "key": np.stack([np.arange(300)] * 2, 1), "fold": np.arange(300) % 5}
+    model, asked = B.fit_boosted(Held(dict(b)), SMALL["boosted_a"]), []
+
+    class Watched(B.Tree):
+        def leaf(self, z):
+            asked.append(self)
+            return super().leaf(z)
+
+    watched = B.Boosted(model.base, [Watched(**vars(t)) for t in model.trees], [])
+    found = selection._shuffled_counts(b, watched, [1, 3], 2)
+    for k, (column, repeat) in enumerate([(1, 0), (1, 1), (3, 0), (3, 1)], 1):
+        other = z.copy()
+        other[:, column] = np.random.default_rng([selection.SEED, repeat, column, 0]).permutation(z[:, column])
+        assert (found[k] == L.score_counts(Held(b | {"p": B.sigmoid(model.margin(other))}), "p")).all()
+    assert (found[0] == L.score_counts(Held(b | {"p": B.sigmoid(model.margin(z))}), "p")).all()
+    # Each tree once for the rows as they are, and twice for each column that it looks at.
+    assert len(asked) == len(model.trees) + 2 * sum(c in t.feature for t in model.trees for c in (1, 3))
+
+
+def test_elimination_reads_its_table_once(rows, monkeypatch):
+    made = []
+    monkeypatch.setattr(selection, "Shared", lambda *a: made.append(a) or Shared(*a))
+    steps = selection.select_rfe(rows, step=1, min_features=2, tolerance=1.0)
+    assert steps.count() == 3 and len(made) == 1
+
+
 def test_elimination_drops_the_weakest(rows):
     steps = selection.select_rfe(rows, step=1, min_features=2).orderBy("step").collect()
     assert steps[0].n_features == 4 and all("signal" in s.features.split(",") for s in steps) and sum(s.best for s in steps) == 1
